@@ -56,25 +56,50 @@ def _canon(v, digits: int) -> str:
     return str(v)
 
 
+def _is_float(v) -> bool:
+    return isinstance(v, float) or type(v).__name__.startswith("float")
+
+
 def _normalise(frame: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = {}
     for c in frame.columns:
-        out[c] = [_canon(v, digits) for v in frame[c].astype(object).tolist()]
+        vals = frame[c].astype(object).tolist()
+        out[c] = [float(v) if _is_float(v) and not math.isnan(v) else _canon(v, digits)
+                  for v in vals]
     return pd.DataFrame(out, columns=list(frame.columns))
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
-    """Same columns (by name, in order) and the same multiset of rows."""
+def _sort_key(v) -> str:
+    return f"{v:.6g}" if isinstance(v, float) else v
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            fa, fb = float(a), float(b)
+        except ValueError:
+            return False
+        return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-9) -> None:
+    """Same columns (by name, in order) and the same multiset of rows.
+
+    Doubles compare with a relative tolerance; everything else exactly.
+    """
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a = _normalise(got, digits)
     b = _normalise(expected, digits)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    key = list(a.columns)
-    a = a.sort_values(key).reset_index(drop=True)
-    b = b.sort_values(key).reset_index(drop=True)
-    diff = (a != b).any(axis=1)
-    if diff.any():
-        cols = [c for c in key if (a[c] != b[c]).any()]
-        raise AssertionError(f"{int(diff.sum())} rows differ in {cols}, e.g.\n"
-                             f"{a[diff][cols].head()}\n{b[diff][cols].head()}")
+    cols = list(a.columns)
+    a = a.iloc[sorted(range(len(a)), key=lambda i: [_sort_key(a.iat[i, j]) if not isinstance(a.iat[i, j], float) else f"{a.iat[i, j]:.6g}" for j in range(len(cols))])].reset_index(drop=True)
+    b = b.iloc[sorted(range(len(b)), key=lambda i: [_sort_key(b.iat[i, j]) if not isinstance(b.iat[i, j], float) else f"{b.iat[i, j]:.6g}" for j in range(len(cols))])].reset_index(drop=True)
+    bad = []
+    for i in range(len(a)):
+        for j, c in enumerate(cols):
+            if not _same(a.iat[i, j], b.iat[i, j], rel):
+                bad.append((i, c, a.iat[i, j], b.iat[i, j]))
+    if bad:
+        raise AssertionError(f"{len(bad)} values differ, e.g. {bad[:5]}")
