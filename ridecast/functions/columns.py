@@ -32,9 +32,12 @@ def parse_feed_date(c: str | Column) -> Column:
     """Text date of the feed to DATE, or null when it is not a real date.
 
     Accepts ``yyyy-MM-dd`` and ``yyyy/MM/dd`` after trimming surrounding
-    white space; impossible dates such as 2011-02-30 give null.
+    white space; impossible dates such as 2011-02-30 give null. Well-formed
+    text (the bulk of the feed) skips the trimming regex.
     """
-    text = trim_spaces(c)
+    raw = _col(c)
+    shape = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+    text = F.when(raw.rlike(shape), raw).otherwise(trim_spaces(raw))
     return (F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                    F.try_to_date(text, "yyyy-MM-dd"))
             .when(text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),

@@ -1,23 +1,23 @@
 """Validate, de-duplicate and merge the raw hourly feed.
 
-The feed repeats some deliveries (same record id and values, later
-``loaded_at``) and sends corrections of a station-hour as new records.
-Validation rejects records whose date text is not a real date or whose hour
-is outside 0-23. The *clean hours* hold one row per valid record (earliest
-delivery); the *current hours* hold one row per station-hour: the version
+The feed repeats some deliveries (same record id, later ``loaded_at``) and
+sends corrections of a station-hour as new records. Validation rejects
+records whose date text is not a real date or whose hour is outside 0-23.
+The *clean hours* hold one row per valid record, taken from its earliest
+delivery; the *current hours* hold one row per station-hour: the version
 delivered last.
 
-Scale: every repeat and correction of a station-hour carries the same
-station, date and hour, so one hash exchange on that natural key co-locates
-everything both steps need. Records are de-duplicated and versions merged
-inside those partitions without a second shuffle of the feed, and the
-narrow key means no partition holds more than a handful of rows per key,
-whatever the skew between rental systems.
+Plan: one exchange on the record id picks each record's earliest delivery
+(only deliveries sharing id and ``loaded_at`` are guaranteed to be copies,
+so the values must come from that delivery), and one exchange on the
+station-hour key merges versions. Both keys are narrow, at most a handful
+of rows per key, so neither step is exposed to the skew between rental
+systems.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import nan_to_null, parse_feed_date
@@ -26,12 +26,10 @@ from ridecast.schema import CURRENT_HOURS_COLUMNS, HOURLY_COLUMNS, STATION_HOUR_
 BAD_DATE = "bad_date"
 BAD_HOUR = "bad_hour"
 
-_VALUE_COLUMNS = [c for c in HOURLY_COLUMNS if c not in ("instant", "loaded_at")]
 
-
-def rejection_reason(raw_dteday: Column, raw_hr: Column) -> Column:
+def rejection_reason(parsed_date: Column, raw_hr: Column) -> Column:
     """First validation rule a record breaks, or null when it is valid."""
-    return (F.when(parse_feed_date(raw_dteday).isNull(), F.lit(BAD_DATE))
+    return (F.when(parsed_date.isNull(), F.lit(BAD_DATE))
             .when(raw_hr.isNull() | (raw_hr < 0) | (raw_hr > 23), F.lit(BAD_HOUR)))
 
 
@@ -43,7 +41,7 @@ def validate_feed(raw: DataFrame) -> DataFrame:
     measurements become null, and the free-text ``feed_note`` is dropped
     before anything is shuffled.
     """
-    return raw.select(
+    typed = raw.select(
         "instant", "system_id", "station_id",
         parse_feed_date("dteday").alias("dteday"),
         "season", "yr", "mnth", "hr", "holiday", "weekday", "workingday",
@@ -54,8 +52,8 @@ def validate_feed(raw: DataFrame) -> DataFrame:
         nan_to_null("windspeed").alias("windspeed"),
         "casual", "registered", "cnt", "loaded_at",
         F.col("dteday").alias("raw_dteday"),
-        rejection_reason(F.col("dteday"), F.col("hr")).alias("reason"),
     )
+    return typed.withColumn("reason", rejection_reason(F.col("dteday"), F.col("hr")))
 
 
 def _earliest_delivery(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -66,26 +64,25 @@ def _earliest_delivery(df: DataFrame, keys: list[str], columns: list[str]) -> Da
         *keys, *[F.col(f"_d.{c}").alias(c) for c in ["loaded_at"] + rest])
 
 
-def clean_hours(validated: DataFrame) -> DataFrame:
-    """Valid records, one row per instant (its earliest delivery).
+def first_deliveries(validated: DataFrame) -> DataFrame:
+    """Each record's earliest delivery, valid or not (one row per instant)."""
+    cols = validated.columns
+    return _earliest_delivery(validated, ["instant"], cols).select(*cols)
 
-    The exchange is on the station-hour key, which every delivery of a record
-    shares, so :func:`current_hours` over this output needs no further shuffle.
-    """
-    valid = validated.filter(F.col("reason").isNull()).select(*HOURLY_COLUMNS)
-    valid = valid.repartition(*STATION_HOUR_KEY)
-    deduped = _earliest_delivery(valid, STATION_HOUR_KEY + ["instant"], HOURLY_COLUMNS)
-    return deduped.select(*HOURLY_COLUMNS)
+
+def clean_hours(validated: DataFrame) -> DataFrame:
+    """Valid records, one per instant (its earliest delivery)."""
+    return (first_deliveries(validated.drop("raw_dteday"))
+            .filter(F.col("reason").isNull()).select(*HOURLY_COLUMNS))
 
 
 def quarantine(validated: DataFrame) -> DataFrame:
     """Rejected records, one row per instant, with the first rule they break."""
-    bad = validated.filter(F.col("reason").isNotNull()).select(
-        "instant", "station_id", "raw_dteday", F.col("hr").alias("raw_hr"),
-        "reason", "loaded_at")
-    deduped = _earliest_delivery(
-        bad, ["instant"], ["instant", "station_id", "raw_dteday", "raw_hr", "reason", "loaded_at"])
-    return deduped.select("instant", "station_id", "raw_dteday", "raw_hr", "reason", "loaded_at")
+    firsts = first_deliveries(validated.select(
+        "instant", "station_id", "raw_dteday", F.col("hr").alias("raw_hr"), "reason",
+        "loaded_at"))
+    return firsts.filter(F.col("reason").isNotNull()).select(
+        "instant", "station_id", "raw_dteday", "raw_hr", "reason", "loaded_at")
 
 
 def current_hours(clean: DataFrame) -> DataFrame:
@@ -96,22 +93,19 @@ def current_hours(clean: DataFrame) -> DataFrame:
     set of clean records, so re-running it, or feeding records in any order,
     gives the same rows.
     """
-    others = [c for c in HOURLY_COLUMNS if c not in STATION_HOUR_KEY + ["loaded_at", "instant"]]
-    latest = F.max(F.struct("loaded_at", "instant", *others)).alias("_w")
-    merged = clean.groupBy(*STATION_HOUR_KEY).agg(latest, F.count(F.lit(1)).alias("versions"))
-    return merged.select(
-        *[F.col(c) if c in STATION_HOUR_KEY else F.col(f"_w.{c}").alias(c)
-          for c in HOURLY_COLUMNS],
-        "versions",
-    ).select(*CURRENT_HOURS_COLUMNS)
+    key = Window.partitionBy(*STATION_HOUR_KEY)
+    latest = key.orderBy(F.col("loaded_at").desc(), F.col("instant").desc())
+    return (clean.withColumn("_rank", F.row_number().over(latest))
+            .withColumn("versions", F.count(F.lit(1)).over(key))
+            .filter(F.col("_rank") == 1)
+            .select(*CURRENT_HOURS_COLUMNS))
 
 
 def current_hours_from_feed(raw: DataFrame) -> DataFrame:
-    """Raw feed to current hours: validate, de-duplicate, merge (one shuffle)."""
+    """Raw feed to current hours: validate, de-duplicate, merge."""
     return current_hours(clean_hours(validate_feed(raw)))
 
 
 def distinct_deliveries(validated: DataFrame) -> DataFrame:
     """One row per instant of a validated feed (earliest delivery), valid or not."""
-    cols = validated.columns
-    return _earliest_delivery(validated, ["instant"], cols).select(*cols)
+    return first_deliveries(validated)

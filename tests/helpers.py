@@ -69,8 +69,8 @@ def _normalise(frame: pd.DataFrame, digits: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=list(frame.columns))
 
 
-def _sort_key(v) -> str:
-    return f"{v:.6g}" if isinstance(v, float) else v
+def _sort_text(v) -> str:
+    return f"{v:.6g}" if isinstance(v, float) else str(v)
 
 
 def _same(a, b, rel: float) -> bool:
@@ -83,6 +83,11 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
+def _sorted_rows(frame: pd.DataFrame) -> list[tuple]:
+    rows = list(frame.itertuples(index=False, name=None))
+    return sorted(rows, key=lambda r: tuple(_sort_text(v) for v in r))
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-9) -> None:
     """Same columns (by name, in order) and the same multiset of rows.
 
@@ -90,16 +95,14 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6, rel: flo
     """
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a = _normalise(got, digits)
-    b = _normalise(expected, digits)
+    a = _sorted_rows(_normalise(got, digits))
+    b = _sorted_rows(_normalise(expected, digits))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    cols = list(a.columns)
-    a = a.iloc[sorted(range(len(a)), key=lambda i: [_sort_key(a.iat[i, j]) if not isinstance(a.iat[i, j], float) else f"{a.iat[i, j]:.6g}" for j in range(len(cols))])].reset_index(drop=True)
-    b = b.iloc[sorted(range(len(b)), key=lambda i: [_sort_key(b.iat[i, j]) if not isinstance(b.iat[i, j], float) else f"{b.iat[i, j]:.6g}" for j in range(len(cols))])].reset_index(drop=True)
+    cols = list(got.columns)
     bad = []
-    for i in range(len(a)):
-        for j, c in enumerate(cols):
-            if not _same(a.iat[i, j], b.iat[i, j], rel):
-                bad.append((i, c, a.iat[i, j], b.iat[i, j]))
+    for ra, rb in zip(a, b):
+        for c, va, vb in zip(cols, ra, rb):
+            if not _same(va, vb, rel):
+                bad.append((c, va, vb))
     if bad:
         raise AssertionError(f"{len(bad)} values differ, e.g. {bad[:5]}")
