@@ -17,30 +17,37 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import log1p_or_null, safe_corr, self_corr, sqrt_or_null
 
 
-def _pair_name(i: int, j: int) -> str:
-    return f"__c_{i}_{j}"
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str], absolute: bool = True) -> DataFrame:
-    """Every ordered pair of ``columns`` (diagonal included), signed or absolute."""
+    """Every ordered pair of ``columns`` (diagonal included), signed or absolute.
+
+    Each row is exploded into its upper-triangle pairs ``(a, b, x, y)`` inside
+    the scan, and three co-moment aggregates are grouped by pair: compact
+    generated code instead of hundreds of aggregates in one row, partially
+    aggregated per task so only (pairs x tasks) rows are shuffled.
+    """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(self_corr(F.col(a).cast("double")).alias(_pair_name(i, i)))
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            aggs.append(safe_corr(F.col(a).cast("double"), F.col(b).cast("double"))
-                        .alias(_pair_name(i, j)))
-    wide = df.agg(*aggs)
-    parts = []
+    pairs = []
     for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            ref = _pair_name(min(i, j), max(i, j))
-            parts += [f"'{a}'", f"'{b}'", f"`{ref}`"]
-    long = wide.selectExpr(f"stack({len(cols) ** 2}, {', '.join(parts)}) AS (col_a, col_b, corr)")
+        for b in cols[i:]:
+            pairs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                  F.col(a).cast("double").alias("x"),
+                                  F.col(b).cast("double").alias("y")))
+    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    stats = long.groupBy("a", "b").agg(F.regr_sxx("y", "x").alias("sxx"),
+                                        F.regr_syy("y", "x").alias("syy"),
+                                        F.regr_sxy("y", "x").alias("sxy"))
+    corr = (F.when(F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0)))
+            .when((F.col("sxx") > 0) & (F.col("syy") > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
+                                                 F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
+    upper = stats.select("a", "b", corr.alias("corr"))
+    lower = upper.filter(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    out = upper.unionByName(lower).select(F.col("a").alias("col_a"), F.col("b").alias("col_b"),
+                                          "corr")
     if absolute:
-        long = long.withColumn("corr", F.abs("corr"))
-    return long
+        out = out.withColumn("corr", F.abs("corr"))
+    return out
 
 
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
