@@ -444,3 +444,95 @@ def routine_randomized_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def routine_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final refit using the routine search's best setting."""
     return final_model(spark, data_dir, search=(ROUTINE_SEARCH_SETTINGS, ROUTINE_SEARCH_SPACE))
+
+
+# Reference SQL (DuckDB) for the jobs whose result is fixed by the data.
+def _norm(col: str) -> str:
+    trimmed = (f"regexp_replace({col}, '^[\\s\\p{{Z}}\\x{{FEFF}}]+|[\\s\\p{{Z}}\\x{{FEFF}}]+$', "
+               f"'', 'g')")
+    return f"lower(regexp_replace({trimmed}, '[\\s\\p{{Z}}\\x{{FEFF}}]+', ' ', 'g'))"
+
+
+def _canon(col: str, labels: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN '{lab.lower()}' THEN '{lab}'" for lab in labels)
+    return f"CASE {_norm(col)} {cases} END"
+
+
+_INTAKE = f"""
+intake AS (
+  SELECT scenario_id, system_id, scenario_date, hour,
+         {_canon('season', ['Winter', 'Spring', 'Summer', 'Fall'])} AS season,
+         {_canon('day_type', ['Holiday', 'Working Day', 'Weekend'])} AS day_type,
+         {_canon('weather', ['Clear/Partly Cloudy', 'Mist/Cloudy', 'Light Snow/Rain',
+                             'Heavy Rain/Snow'])} AS weather,
+         CASE WHEN NOT isnan(temp) THEN temp END AS temp,
+         CASE WHEN NOT isnan(hum) THEN hum END AS hum,
+         CASE WHEN NOT isnan(windspeed) THEN windspeed END AS windspeed
+  FROM scenarios
+),
+checked AS (
+  SELECT *, CASE WHEN scenario_date IS NULL THEN 'missing_date'
+                 WHEN hour IS NULL OR hour < 0 OR hour > 23 THEN 'bad_hour'
+                 WHEN season IS NULL OR day_type IS NULL OR weather IS NULL THEN 'bad_label'
+                 WHEN temp IS NULL OR temp < 0 OR temp > 1 OR hum IS NULL OR hum < 0 OR hum > 1
+                      OR windspeed IS NULL OR windspeed < 0 OR windspeed > 1 THEN 'bad_measure'
+            END AS reason
+  FROM intake
+)"""
+
+_SEASON_CODE = ("CASE season WHEN 'Winter' THEN 1 WHEN 'Spring' THEN 2 WHEN 'Summer' THEN 3 "
+                "WHEN 'Fall' THEN 4 END")
+_WEATHER_CODE = ("CASE weather WHEN 'Clear/Partly Cloudy' THEN 1 WHEN 'Mist/Cloudy' THEN 2 "
+                 "WHEN 'Light Snow/Rain' THEN 3 WHEN 'Heavy Rain/Snow' THEN 4 END")
+
+SCENARIO_INTAKE_SQL = "WITH " + _INTAKE + """
+SELECT scenario_id, system_id, scenario_date, hour, season, day_type, weather, temp, hum,
+       windspeed, reason IS NULL AS valid, reason
+FROM checked"""
+
+LABEL_LOOKUP_SQL = "WITH " + _INTAKE + f"""
+SELECT scenario_id, weather, CAST({_WEATHER_CODE} AS INTEGER) AS weathersit, season,
+       CAST({_SEASON_CODE} AS INTEGER) AS season_code
+FROM checked"""
+
+SCENARIO_FEATURES_SQL = "WITH " + _INTAKE + f"""
+SELECT scenario_id, system_id, CAST(year(scenario_date) - 2011 AS INTEGER) AS yr,
+       CAST(month(scenario_date) AS INTEGER) AS mnth,
+       CAST(dayofweek(scenario_date) AS INTEGER) AS weekday, CAST(hour AS INTEGER) AS hr,
+       CAST({_SEASON_CODE} AS INTEGER) AS season,
+       CASE WHEN day_type = 'Holiday' THEN 1 ELSE 0 END AS holiday,
+       CASE WHEN day_type = 'Working Day' THEN 1 ELSE 0 END AS workingday,
+       CAST({_WEATHER_CODE} AS INTEGER) AS weathersit, temp, hum, windspeed
+FROM checked WHERE reason IS NULL"""
+
+_SPLIT_FOR_ENCODERS = """,
+positioned AS (
+  SELECT *, coalesce(yr = 1 AND mnth >= 11, false) AS is_test,
+         row_number() OVER (PARTITION BY coalesce(yr = 1 AND mnth >= 11, false)
+                            ORDER BY dteday, hr, station_id) AS pos,
+         count(*) FILTER (WHERE NOT coalesce(yr = 1 AND mnth >= 11, false)) OVER () AS n
+  FROM current_hours
+),
+split AS (
+  SELECT *, CASE WHEN is_test THEN 'test'
+                 WHEN pos <= CAST(floor(n * (1 - 0.2)) AS BIGINT) THEN 'train'
+                 ELSE 'validation' END AS split
+  FROM positioned
+)"""
+
+
+def _validated_sql():
+    from ridecast.plans.ingest_jobs import VALIDATED_FEED_SQL
+    return VALIDATED_FEED_SQL
+
+
+STANDARDIZE_SQL = "WITH " + _validated_sql() + _SPLIT_FOR_ENCODERS + """,
+s AS (SELECT avg(temp) mt, stddev_pop(temp) st, avg(atemp) ma, stddev_pop(atemp) sa,
+             avg(hum) mh, stddev_pop(hum) sh, avg(windspeed) mw, stddev_pop(windspeed) sw
+      FROM split WHERE split = 'train')
+SELECT instant, station_id, dteday, hr, split,
+       CASE WHEN st > 0 THEN (temp - mt) / st ELSE temp - mt END AS temp,
+       CASE WHEN sa > 0 THEN (atemp - ma) / sa ELSE atemp - ma END AS atemp,
+       CASE WHEN sh > 0 THEN (hum - mh) / sh ELSE hum - mh END AS hum,
+       CASE WHEN sw > 0 THEN (windspeed - mw) / sw ELSE windspeed - mw END AS windspeed
+FROM split, s"""
