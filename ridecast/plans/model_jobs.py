@@ -76,6 +76,7 @@ def fitted_chain(spark: SparkSession, data_dir: str, preset: str, spec, log_targ
     table, names, _ = prepared_features(spark, data_dir, preset)
     feats = tuple(features or names)
     fit_splits = (fit_split,) if isinstance(fit_split, str) else tuple(fit_split)
+    spec = (spec[0], tuple(sorted(spec[1])))
     key = _data_key(spark, data_dir) + ("chain", preset, spec, log_target, feats, fit_splits)
     return _cached(key, lambda: training.fit_chain(table, feats, _learner(spec), log_target,
                                                    fit_splits))
@@ -351,6 +352,7 @@ def parameterized_training(spark: SparkSession, data_dir: str, model: str = "ran
     """A chosen learner with user settings on the serving features; all three splits."""
     if model == "random_forest":
         settings.setdefault("max_depth", 10)
+        settings.setdefault("num_trees", 100)
     spec = (model, tuple(sorted(settings.items())))
     return _report(spark, data_dir, "serving", spec, model)
 
