@@ -17,12 +17,79 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import log1p_or_null, safe_corr, self_corr, sqrt_or_null
 
 
+# More distinct null patterns than this and the per-pattern summary is not
+# small any more; the pair-exploding aggregation is used instead.
+MAX_NULL_PATTERNS = 4096
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], absolute: bool = True) -> DataFrame:
     """Every ordered pair of ``columns`` (diagonal included), signed or absolute.
 
+    Rows are grouped by their null pattern (which listed columns are null);
+    inside one pattern every pair is complete, so per pattern one pass of cheap
+    sums (count, shifted sums, squares and cross-products, min and max) is
+    enough, and a pair's pairwise-complete statistics are the sums over the
+    patterns where both of its columns are present. Values are shifted by
+    their column mean (one earlier pass) so the sums do not lose precision.
+    The per-pattern table has one row per pattern present (a few dozen), which
+    is all that reaches the driver.
+    """
+    cols = list(columns)
+    x = {c: F.col(c).cast("double") for c in cols}
+    shift_row = df.agg(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = [float(shift_row[f"m{i}"] or 0.0) for i in range(len(cols))]
+    d = [F.when(x[c].isNotNull(), x[c] - F.lit(shift[i])) for i, c in enumerate(cols)]
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        mask = mask + F.when(x[c].isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(len(cols)):
+        aggs += [F.sum(d[i]).alias(f"s{i}"), F.min(d[i]).alias(f"lo{i}"),
+                 F.max(d[i]).alias(f"hi{i}")]
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(d[i] * d[j]).alias(f"p{i}_{j}"))
+    patterns = df.groupBy(mask.alias("mask")).agg(*aggs).limit(MAX_NULL_PATTERNS + 1).collect()
+    if len(patterns) > MAX_NULL_PATTERNS:
+        return correlation_matrix_exploded(df, cols, absolute)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            lo_i, lo_j = min(i, j), max(i, j)
+            n = sa = sb = saa = sbb = sab = 0.0
+            amin = bmin = float("inf")
+            amax = bmax = float("-inf")
+            for g in patterns:
+                if g["mask"] & ((1 << i) | (1 << j)):
+                    continue
+                n += g["n"]
+                sa += g[f"s{i}"]
+                sb += g[f"s{j}"]
+                saa += g[f"p{i}_{i}"]
+                sbb += g[f"p{j}_{j}"]
+                sab += g[f"p{lo_i}_{lo_j}"]
+                amin, amax = min(amin, g[f"lo{i}"]), max(amax, g[f"hi{i}"])
+                bmin, bmax = min(bmin, g[f"lo{j}"]), max(bmax, g[f"hi{j}"])
+            corr = None
+            if n >= 2 and amax > amin and bmax > bmin:
+                if i == j:
+                    corr = 1.0
+                else:
+                    sxx, syy = saa - sa * sa / n, sbb - sb * sb / n
+                    sxy = sab - sa * sb / n
+                    if sxx > 0 and syy > 0:
+                        corr = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+            if corr is not None and absolute:
+                corr = abs(corr)
+            rows.append((a, b, corr))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
+
+
+def correlation_matrix_exploded(df: DataFrame, columns: Sequence[str],
+                                absolute: bool = True) -> DataFrame:
+    """Same result, for inputs with very many null patterns.
+
     Each row is exploded into its upper-triangle pairs ``(a, b, x, y)`` inside
-    the scan, and three co-moment aggregates are grouped by pair: compact
-    generated code instead of hundreds of aggregates in one row, partially
+    the scan and three co-moment aggregates are grouped by pair, partially
     aggregated per task so only (pairs x tasks) rows are shuffled.
     """
     cols = list(columns)

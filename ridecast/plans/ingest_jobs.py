@@ -20,14 +20,40 @@ from ridecast.sources.tables import read_feed
 LATE_ALLOWANCE_HOURS = 48
 
 
+_WRITTEN: dict[tuple, DataFrame] = {}
+
+
+def _feed_stamp(data_dir: str):
+    path = os.path.join(data_dir, "rental_hours.parquet")
+    return os.path.getmtime(path) if os.path.exists(path) else None
+
+
+def written_once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A derived table written once per session and feed version, then reused.
+
+    Reports read the compact written table instead of re-running the ingest
+    shuffles; a changed feed file (new modification time) or a new session
+    rebuilds it. The table lives in the shared folder, so executor loss does
+    not replay the ingest.
+    """
+    from ridecast.sources.sinks import materialize
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _feed_stamp(data_dir),
+           name)
+    if key not in _WRITTEN:
+        _WRITTEN[key] = materialize(build(), name)
+    return _WRITTEN[key]
+
+
 def load_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current station-hours (latest version of each) from the raw feed."""
-    return ingest.current_hours_from_feed(read_feed(spark, data_dir))
+    return written_once(spark, data_dir, "current_hours",
+                        lambda: ingest.current_hours_from_feed(read_feed(spark, data_dir)))
 
 
 def load_clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated records, one per instant, corrections included."""
-    return ingest.clean_hours(ingest.validate_feed(read_feed(spark, data_dir)))
+    return written_once(spark, data_dir, "clean_hours",
+                        lambda: ingest.clean_hours(ingest.validate_feed(read_feed(spark, data_dir))))
 
 
 def write_ingest(validated: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -71,7 +97,8 @@ def upsert_current_hours(clean: DataFrame, path: str) -> DataFrame:
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late corrections: one row per station-hour, latest version."""
     path = os.path.join(new_output_dir(spark, "hourly_upsert"), "current_hours")
-    return upsert_current_hours(load_clean_hours(spark, data_dir), path)
+    clean = ingest.clean_hours(ingest.validate_feed(read_feed(spark, data_dir)))
+    return upsert_current_hours(clean, path)
 
 
 def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

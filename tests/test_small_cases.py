@@ -239,3 +239,26 @@ def test_feature_plans_have_no_python_udf(spark, data_root):
     plan = split_jobs.cyclic_encode(spark, f"{data_root}/sf0.001")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_pattern_and_exploded_correlations_agree(spark):
+    import random
+    rng = random.Random(3)
+    rows = []
+    for _ in range(300):
+        a = rng.gauss(10, 3)
+        b = None if rng.random() < 0.2 else a * 0.5 + rng.gauss(0, 1)
+        c = None if rng.random() < 0.1 else rng.uniform(-1, 1)
+        rows.append((a, b, c, 4.0))
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double")
+    cols = ["a", "b", "c", "k"]
+    fast = {(r.col_a, r.col_b): r.corr for r in
+            correlation.correlation_matrix(df, cols, absolute=False).collect()}
+    slow = {(r.col_a, r.col_b): r.corr for r in
+            correlation.correlation_matrix_exploded(df, cols, absolute=False).collect()}
+    assert fast.keys() == slow.keys()
+    for key, v in slow.items():
+        if v is None:
+            assert fast[key] is None, key
+        else:
+            assert fast[key] == pytest.approx(v, rel=1e-9, abs=1e-12), key
