@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.ml import stages
-from ridecast.operators.features import (SERVING_LEAKAGE, STUDY_LEAKAGE, SERVING_RUSH_HOURS,
-                                         STUDY_RUSH_HOURS)
+from ridecast.operators.features import SERVING_LEAKAGE, STUDY_LEAKAGE, STUDY_RUSH_HOURS
 
 TRAIN_ROWS = "split = 'train'"
 ROW_KEY = ["instant", "station_id", "dteday", "hr"]

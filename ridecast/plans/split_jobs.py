@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridecast.functions import columns as C
 from ridecast.operators import features, splits
 from ridecast.plans.ingest_jobs import VALIDATED_FEED_SQL, load_current_hours
 from ridecast.schema import WEEKEND_DAYS
-from ridecast.session import new_output_dir
 from ridecast.sources.sinks import materialize
 
 _ROW_ID = ["instant", "station_id", "dteday", "hr"]
