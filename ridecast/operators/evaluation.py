@@ -161,3 +161,22 @@ def hour_mean_baseline_metrics(split_df: DataFrame) -> DataFrame:
     rows = split_df.filter(F.col("split").isin(VALIDATION, TEST))
     joined = rows.join(broadcast_if_small(base), ["system_id", "hr"], "inner")
     return error_metrics(joined, ["split"], actual="cnt", predicted="baseline")
+
+
+def weekly_drift(matched: DataFrame) -> DataFrame:
+    """Per run and week: MAE, MAPE and the MAE change since the run's first week.
+
+    Weeks start on Monday. The first week is the earliest week in which the
+    run has scored forecasts; a rising ``mae_change`` flags a stored model
+    that degrades as its forecasts reach further from its training data.
+    The window runs over the weekly aggregate (one row per run and week),
+    never over forecast rows.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("dteday")))
+    weekly = error_metrics(scored(matched).withColumn("week", week), ["run_id", "week"])
+    w = Window.partitionBy("run_id").orderBy("week")
+    return (weekly
+            .withColumn("first_week", F.first("week").over(w))
+            .withColumn("first_week_mae", F.first("mae").over(w))
+            .select("run_id", "week", "rows", "mae", "mape", "first_week", "first_week_mae",
+                    (F.col("mae") - F.col("first_week_mae")).alias("mae_change")))

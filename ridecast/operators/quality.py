@@ -205,3 +205,29 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: Seque
     pairs = F.arrays_zip(probs.alias("p"), F.col("_q").alias("value"))
     return (q.select(group, F.explode(pairs).alias("_z"))
             .select(group, F.col("_z.p").alias("p"), F.col("_z.value").alias("value")))
+
+
+def station_coverage(current: DataFrame) -> DataFrame:
+    """Share of station-hours present per rental system and calendar month.
+
+    A station counts for a month when it reported at least once in it; each
+    such station is expected to report every hour of every day of the month.
+    ``zero_demand_hours`` counts present hours with no rentals, so a report
+    can tell a missing hour (no row) from a quiet one (a row with cnt = 0).
+
+    The distinct-station count is planned as a two-level aggregate on
+    (system, month, station) first, so a system holding most stations is
+    still spread over many tasks before the final per-system merge.
+    """
+    month = F.trunc("dteday", "month")
+    per_month = (current.filter(F.col("dteday").isNotNull())
+                 .groupBy("system_id", month.alias("month"))
+                 .agg(F.count_distinct("station_id").alias("stations"),
+                      F.count(F.lit(1)).alias("station_hours"),
+                      F.count_if(F.col("cnt") == 0).alias("zero_demand_hours")))
+    expected = (F.col("stations").cast("bigint") * F.dayofmonth(F.last_day("month")) * 24)
+    return per_month.select(
+        "system_id", "month", "stations", "station_hours",
+        expected.alias("expected_station_hours"),
+        (F.col("station_hours") / expected).alias("coverage"),
+        "zero_demand_hours")

@@ -70,6 +70,11 @@ def system_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.system_backtest(load_forecast_actuals(spark, data_dir))
 
 
+def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly MAE of each run and its change against the run's first week."""
+    return evaluation.weekly_drift(load_forecast_actuals(spark, data_dir))
+
+
 def forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forecast feed delivered per run: repeats, orphans, gaps, negatives."""
     return evaluation.forecast_quality(read_table(spark, data_dir, "forecasts"),
@@ -193,3 +198,15 @@ FROM c"""
 PREDICTIONS_EXPORT_SQL = _MATCHED + """
 SELECT forecast_id, instant, actual AS "Actual", predicted AS "Predicted"
 FROM scored WHERE run_id = 506"""
+
+FORECAST_DRIFT_SQL = _MATCHED + f""",
+weekly AS (
+  SELECT run_id, CAST(date_trunc('week', dteday) AS DATE) AS week, count(*) AS rows,
+         avg({_ERR}) AS mae, avg({_PCT}) AS mape
+  FROM scored GROUP BY run_id, CAST(date_trunc('week', dteday) AS DATE)
+)
+SELECT run_id, week, rows, mae, mape,
+       first_value(week) OVER (PARTITION BY run_id ORDER BY week) AS first_week,
+       first_value(mae) OVER (PARTITION BY run_id ORDER BY week) AS first_week_mae,
+       mae - first_value(mae) OVER (PARTITION BY run_id ORDER BY week) AS mae_change
+FROM weekly"""

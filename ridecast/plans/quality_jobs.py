@@ -67,6 +67,11 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                     QUANTILE_PROBABILITIES)
 
 
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of expected station-hours present per rental system and month."""
+    return quality.station_coverage(load_current_hours(spark, data_dir))
+
+
 def select_numeric(spark: SparkSession, data_dir: str, exclude=("instant",)) -> DataFrame:
     """The station-hour key plus every numeric column not excluded."""
     hours = load_current_hours(spark, data_dir)
@@ -238,3 +243,16 @@ t AS (SELECT windspeed AS raw, CASE WHEN windspeed >= 0 THEN sqrt(windspeed) END
              CASE WHEN windspeed > -1 THEN ln(1 + windspeed) END AS lg, cnt FROM current_hours)
 """ + _union([f"SELECT '{form}' AS form, {_corr_sql(col, 'cnt')} AS corr FROM t"
               for form, col in [("raw", "raw"), ("sqrt", "sq"), ("log", "lg")]])
+
+STATION_COVERAGE_SQL = _CURRENT + """,
+per_month AS (
+  SELECT system_id, CAST(date_trunc('month', dteday) AS DATE) AS month,
+         count(DISTINCT station_id) AS stations, count(*) AS station_hours,
+         count(*) FILTER (WHERE cnt = 0) AS zero_demand_hours
+  FROM current_hours GROUP BY 1, 2
+)
+SELECT system_id, month, stations, station_hours,
+       stations * day(last_day(month)) * 24 AS expected_station_hours,
+       station_hours / (stations * day(last_day(month)) * 24) AS coverage,
+       zero_demand_hours
+FROM per_month"""
