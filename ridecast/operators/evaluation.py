@@ -38,8 +38,15 @@ def error_metrics(df: DataFrame, group_cols: Sequence[str], actual: str = "actua
 
 
 def unique_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Exact repeats of a forecast row count once (copies share forecast_id)."""
-    return forecasts.dropDuplicates(["forecast_id"])
+    """Exact repeats of a forecast row count once.
+
+    Copies share their forecast_id and so every other field, the record id
+    included; de-duplicating on (instant, forecast_id) after clustering by
+    instant is therefore the same as on forecast_id alone, but needs no
+    exchange of its own, and the match on instant that follows reuses the
+    same partitioning: forecasts are shuffled once, not twice.
+    """
+    return forecasts.repartition("instant").dropDuplicates(["instant", "forecast_id"])
 
 
 def forecast_actuals(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
