@@ -112,7 +112,9 @@ def stored_model_comparison(matched: DataFrame, runs: DataFrame,
     """Score runs on the records every listed run forecast, ranked by MAE."""
     listed = runs if run_ids is None else runs.filter(F.col("run_id").isin(list(run_ids)))
     n_runs = listed.count()
-    df = scored(matched).join(listed.select("run_id"), "run_id", "left_semi")
+    # Run ids number a handful: broadcast (after the size check), so a run
+    # holding most forecasts never becomes one shuffle partition.
+    df = scored(matched).join(broadcast_if_small(listed.select("run_id")), "run_id", "left_semi")
     common = (df.groupBy("instant").agg(F.count_distinct("run_id").alias("k"))
               .filter(F.col("k") == n_runs).select("instant"))
     metrics = error_metrics(df.join(common, "instant", "left_semi"), ["run_id"])
