@@ -231,3 +231,35 @@ def station_coverage(current: DataFrame) -> DataFrame:
         expected.alias("expected_station_hours"),
         (F.col("station_hours") / expected).alias("coverage"),
         "zero_demand_hours")
+
+
+def delivery_delays(records: DataFrame, event_end_seconds: Column, allowance_hours: float,
+                    probabilities: Sequence[float], relative_error: float = 0.001) -> DataFrame:
+    """How late records reach the feed, per rental system.
+
+    The delay of a record is the time from the end of the hour it describes
+    to its ``loaded_at``, in hours. Reports the record count, how many came
+    after ``allowance_hours`` (and their share), approximate delay quantiles
+    and the largest delay. Quantiles use a fixed-size sketch per system, so a
+    system holding most records needs no more memory than a small one, and
+    the whole report is one partially aggregated pass.
+    """
+    accuracy = int(round(1.0 / relative_error))
+    # Microsecond arithmetic: whole-second truncation would shift records
+    # loaded within a second after the allowance to the on-time side.
+    delay = ((F.unix_micros(F.col("loaded_at")) - event_end_seconds * 1_000_000)
+             / 3_600_000_000.0)
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    per_system = (records.select("system_id", delay.alias("delay_hours"))
+                  .filter(F.col("delay_hours").isNotNull())
+                  .groupBy("system_id")
+                  .agg(F.count(F.lit(1)).alias("records"),
+                       F.count_if(F.col("delay_hours") > allowance_hours).alias("late_records"),
+                       F.percentile_approx("delay_hours", probs, accuracy).alias("_q"),
+                       F.max("delay_hours").alias("max_delay_hours")))
+    quantiles = [F.col("_q")[i].alias(f"p{int(round(p * 100))}_delay_hours")
+                 for i, p in enumerate(probabilities)]
+    return per_system.select(
+        "system_id", "records", "late_records",
+        (F.col("late_records") / F.col("records")).alias("late_share"),
+        *quantiles, "max_delay_hours")

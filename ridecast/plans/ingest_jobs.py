@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.operators import ingest
+from ridecast.operators import ingest, quality
 from ridecast.session import new_output_dir
 from ridecast.sources.tables import read_feed
 
@@ -129,7 +129,22 @@ def _event_end_seconds(dteday: str = "dteday", hr: str = "hr"):
 
 def is_late(loaded_at: str = "loaded_at", hours: int = LATE_ALLOWANCE_HOURS):
     """True when a record arrived more than ``hours`` after its hour ended."""
-    return F.unix_seconds(F.col(loaded_at)) > _event_end_seconds() + hours * 3600
+    return F.unix_micros(F.col(loaded_at)) > (_event_end_seconds() + hours * 3600) * 1_000_000
+
+
+# Delay quantiles reported by the delivery-delay profile.
+DELAY_PROBABILITIES = (0.5, 0.9, 0.99)
+
+
+def delivery_delay_profile(spark: SparkSession, data_dir: str,
+                           allowance_hours: int = LATE_ALLOWANCE_HOURS) -> DataFrame:
+    """Per rental system: how long after its hour each valid record arrived.
+
+    Read against the allowance of the closed-hour demand stream: the share of
+    records arriving later is the share that stream leaves uncounted.
+    """
+    return quality.delivery_delays(load_clean_hours(spark, data_dir), _event_end_seconds(),
+                                   allowance_hours, DELAY_PROBABILITIES)
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
