@@ -45,9 +45,13 @@ def written_once(spark: SparkSession, data_dir: str, name: str, build) -> DataFr
 
 
 def load_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current station-hours (latest version of each) from the raw feed."""
+    """The current station-hours (latest version of each) from the raw feed.
+
+    Built from the written clean records, so a session that needs both
+    tables scans, validates and shuffles the raw feed once.
+    """
     return written_once(spark, data_dir, "current_hours",
-                        lambda: ingest.current_hours_from_feed(read_feed(spark, data_dir)))
+                        lambda: ingest.current_hours(load_clean_hours(spark, data_dir)))
 
 
 def load_clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +101,7 @@ def upsert_current_hours(clean: DataFrame, path: str) -> DataFrame:
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late corrections: one row per station-hour, latest version."""
     path = os.path.join(new_output_dir(spark, "hourly_upsert"), "current_hours")
-    clean = ingest.clean_hours(ingest.validate_feed(read_feed(spark, data_dir)))
-    return upsert_current_hours(clean, path)
+    return upsert_current_hours(load_clean_hours(spark, data_dir), path)
 
 
 def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
