@@ -70,6 +70,18 @@ def first_deliveries(validated: DataFrame) -> DataFrame:
     return _earliest_delivery(validated, ["instant"], cols).select(*cols)
 
 
+def valid_records(records: DataFrame) -> DataFrame:
+    """The valid rows of :func:`first_deliveries`, as clean hourly records."""
+    return records.filter(F.col("reason").isNull()).select(*HOURLY_COLUMNS)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`first_deliveries`, as quarantine rows."""
+    return records.filter(F.col("reason").isNotNull()).select(
+        "instant", "station_id", "raw_dteday", F.col("hr").alias("raw_hr"), "reason",
+        "loaded_at")
+
+
 def clean_hours(validated: DataFrame) -> DataFrame:
     """Valid records, one per instant (its earliest delivery)."""
     return (first_deliveries(validated.drop("raw_dteday"))

@@ -54,18 +54,29 @@ def load_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: ingest.current_hours(load_clean_hours(spark, data_dir)))
 
 
+def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed record's earliest delivery, valid or not, with its rejection reason.
+
+    Written once per session. The clean records, the quarantine and the
+    ingest report are filters or aggregates of it, so the raw feed is
+    scanned, validated and shuffled on the record id once.
+    """
+    return written_once(spark, data_dir, "records",
+                        lambda: ingest.first_deliveries(
+                            ingest.validate_feed(read_feed(spark, data_dir))))
+
+
 def load_clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated records, one per instant, corrections included."""
-    return written_once(spark, data_dir, "clean_hours",
-                        lambda: ingest.clean_hours(ingest.validate_feed(read_feed(spark, data_dir))))
+    return ingest.valid_records(load_records(spark, data_dir))
 
 
-def write_ingest(validated: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_ingest(records: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the clean and quarantine tables of one ingest run; return paths."""
     clean_path = os.path.join(out_dir, "clean_hours")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    ingest.clean_hours(validated).write.mode("overwrite").parquet(clean_path)
-    ingest.quarantine(validated).write.mode("overwrite").parquet(quarantine_path)
+    ingest.valid_records(records).write.mode("overwrite").parquet(clean_path)
+    ingest.rejected_records(records).write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path
 
 
@@ -75,7 +86,7 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the written clean table: one row per valid instant.
     """
     out = new_output_dir(spark, "hourly_ingest")
-    clean_path, _ = write_ingest(ingest.validate_feed(read_feed(spark, data_dir)), out)
+    clean_path, _ = write_ingest(load_records(spark, data_dir), out)
     return spark.read.parquet(clean_path)
 
 
@@ -83,8 +94,7 @@ def hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rejected records with the first rule they break."""
     out = new_output_dir(spark, "hourly_quarantine")
     path = os.path.join(out, "quarantine")
-    ingest.quarantine(ingest.validate_feed(read_feed(spark, data_dir))) \
-        .write.mode("overwrite").parquet(path)
+    ingest.rejected_records(load_records(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -154,8 +164,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rental system: what the feed delivered and what ingest did with it."""
     raw = read_feed(spark, data_dir)
     rows_read = raw.groupBy("system_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    validated = ingest.validate_feed(raw)
-    per_instant = ingest.distinct_deliveries(validated.drop("raw_dteday"))
+    per_instant = load_records(spark, data_dir)
     valid = F.col("reason").isNull()
     instants = per_instant.groupBy("system_id").agg(
         F.count(F.lit(1)).alias("instants"),
