@@ -120,18 +120,16 @@ def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     Lenient by default: unreadable text gives null. With ``strict`` any
     non-null text that does not parse fails the job.
     """
-    from ridecast.functions.columns import parse_feed_date
-
-    raw = read_feed(spark, data_dir).select("instant", "dteday", "loaded_at")
-    per_instant = raw.groupBy("instant").agg(
-        F.min(F.struct("loaded_at", "dteday")).alias("_d"))
-    raw_text = F.col("_d.dteday")
-    parsed = parse_feed_date(raw_text)
+    records = load_records(spark, data_dir)
+    raw_text, parsed = F.col("raw_dteday"), F.col("dteday")
     if strict:
-        parsed = F.when(raw_text.isNotNull() & parsed.isNull(),
-                        F.raise_error(F.concat(F.lit("unparsable date: "), raw_text))
-                        .cast("date")).otherwise(parsed)
-    return per_instant.select(
+        # A row filter, not a column expression: the check must run even when
+        # a consumer reads no date column (column pruning would drop it).
+        unreadable = raw_text.isNotNull() & parsed.isNull()
+        records = records.filter(
+            F.when(unreadable, F.raise_error(F.concat(F.lit("unparsable date: "), raw_text)))
+            .otherwise(F.lit(True)))
+    return records.select(
         "instant", raw_text.alias("raw_dteday"), parsed.alias("dteday")
     ).withColumn("month", F.trunc("dteday", "month"))
 

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from helpers import sf_dir
 from ridecast.operators import ingest, profiles
 from ridecast.sources.tables import read_feed
@@ -32,3 +34,16 @@ def test_scan_prunes_unused_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "feed_note" not in read_schema and "cnt" not in read_schema
+    raw = read_feed(spark, sf_dir("sf0.001")).select("instant", "dteday")
+    raw_plan = raw._jdf.queryExecution().executedPlan().toString()
+    raw_schema = re.search(r"ReadSchema: struct<([^>]*)>", raw_plan).group(1)
+    assert raw_schema == "instant:bigint,dteday:string"
+
+
+def test_strict_date_parsing_fails_on_unreadable_text(spark):
+    from ridecast.plans import ingest_jobs
+    lenient = ingest_jobs.parse_dates(spark, sf_dir("odd"))
+    unreadable = lenient.filter("raw_dteday IS NOT NULL AND dteday IS NULL").count()
+    assert unreadable > 0
+    with pytest.raises(Exception, match="unparsable date"):
+        ingest_jobs.parse_dates(spark, sf_dir("odd"), strict=True).count()
