@@ -105,12 +105,16 @@ def current_hours(clean: DataFrame) -> DataFrame:
     set of clean records, so re-running it, or feeding records in any order,
     gives the same rows.
     """
-    key = Window.partitionBy(*STATION_HOUR_KEY)
-    latest = key.orderBy(F.col("loaded_at").desc(), F.col("instant").desc())
-    return (clean.withColumn("_rank", F.row_number().over(latest))
-            .withColumn("versions", F.count(F.lit(1)).over(key))
-            .filter(F.col("_rank") == 1)
-            .select(*CURRENT_HOURS_COLUMNS))
+    # Both halves combine inside each map task before the exchange, so even
+    # a station-hour delivered very many times never lands whole in one
+    # task: the rank-one filter lets Spark cut every task's rows to one per
+    # key ahead of the shuffle, and the version count is a partial count.
+    latest = Window.partitionBy(*STATION_HOUR_KEY).orderBy(
+        F.col("loaded_at").desc(), F.col("instant").desc())
+    winners = (clean.withColumn("_rank", F.row_number().over(latest))
+               .filter(F.col("_rank") == 1).drop("_rank"))
+    versions = clean.groupBy(*STATION_HOUR_KEY).agg(F.count(F.lit(1)).alias("versions"))
+    return winners.join(versions, STATION_HOUR_KEY).select(*CURRENT_HOURS_COLUMNS)
 
 
 def current_hours_from_feed(raw: DataFrame) -> DataFrame:

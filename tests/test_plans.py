@@ -13,12 +13,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_hours_shuffles_twice_on_narrow_keys(spark):
+def test_current_hours_shuffle_only_narrow_keys_after_map_side_combining(spark):
     plan = _plan(ingest.current_hours_from_feed(read_feed(spark, sf_dir("sf0.001"))))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(exchanges) == 2, plan
-    keys = sorted(re.sub(r"#\d+L?", "", e).split(", ")[0] for e in exchanges)
-    assert keys == ["instant", "station_id"], exchanges
+    keys = [re.sub(r"#\d+L?", "", e).rsplit(", ", 1)[0] for e in exchanges]
+    # Fact rows cross the record-id exchange, then the station-hour one after
+    # a map-side group limit; the version counts cross the station-hour key
+    # as partial counts. (Adaptive execution lists the record-id exchange of
+    # both branches before it reuses one, so exchanges are not counted.)
+    assert sorted(set(keys)) == ["instant", "station_id, dteday, hr"], keys
+    assert "WindowGroupLimit" in plan and "partial_count" in plan, plan
     assert "feed_note" not in plan.split("Exchange")[-1].split("FileScan")[0]
 
 
