@@ -109,9 +109,13 @@ def upsert_current_hours(clean: DataFrame, path: str) -> DataFrame:
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late corrections: one row per station-hour, latest version."""
-    path = os.path.join(new_output_dir(spark, "hourly_upsert"), "current_hours")
-    return upsert_current_hours(load_clean_hours(spark, data_dir), path)
+    """Merge late corrections: one row per station-hour, latest version.
+
+    Returns the session's written current-hours table (built once in the
+    shared folder), so the reports that follow read it instead of merging
+    again. :func:`upsert_current_hours` writes the merge to a chosen path.
+    """
+    return load_current_hours(spark, data_dir)
 
 
 def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
