@@ -31,7 +31,7 @@ from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
 
 TREES, DEPTH, SHORTEST = 16, 8, 4
-NEIGHBOURS = 6
+NEIGHBOURS = 16
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURES = "id bigint, n_shingles bigint, digest binary, labels binary, sketch binary"
