@@ -31,20 +31,20 @@ from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
 
 TREES, DEPTH, SHORTEST = 16, 8, 4
-NEIGHBOURS = 16
+NEIGHBOURS = 10
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURES = "id bigint, n_shingles bigint, digest binary, labels binary, sketch binary"
 
 
 def _signature(shingles: np.ndarray) -> tuple[bytes, bytes]:
-    """Tree labels (16 bits a value, ready for byte order) and a 2-bit sketch of the minima."""
+    """Tree labels (16 bits a value, ready for byte order) and a 4-bit sketch of the minima."""
     least = np.full(TREES * DEPTH, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 4096):
         np.minimum(least, (shingles[i:i + 4096, None] * _MULTIPLIERS).min(axis=0), out=least)
     least = mix(least)
-    bits = np.unpackbits((least & np.uint64(3)).astype(np.uint8)[:, None], axis=1)[:, 6:]
-    return (least >> np.uint64(48)).astype(">u2").tobytes(), np.packbits(bits.ravel()).tobytes()
+    half = (least & np.uint64(15)).astype(np.uint8)
+    return (least >> np.uint64(48)).astype(">u2").tobytes(), (half[::2] << 4 | half[1::2]).tobytes()
 
 
 def _signatures(width: int):
@@ -77,16 +77,16 @@ def _signatures(width: int):
     return run
 
 
-_EQUAL_PAIRS = np.array([sum((x >> s) & 3 == 0 for s in (0, 2, 4, 6)) for x in range(256)], np.uint8)
+_EQUAL_HALVES = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], np.uint8)
 
 
 def _neighbours(least_similarity: float):
     """Candidate pairs among near rows of each sorted order.
 
-    The sketch's estimate has a standard error of about 0.05 at the threshold;
-    pairs more than four of those below it are not worth an exact comparison.
+    The sketch's estimate has a standard error of about 0.037 at the threshold;
+    pairs more than three of those below it are not worth an exact comparison.
     """
-    least = least_similarity - 0.2
+    least = least_similarity - 0.12
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -107,8 +107,8 @@ def _neighbours(least_similarity: float):
                 at = np.flatnonzero((tree[step:] == tree[:-step]) & (label[step:] == label[:-step])
                                     & (node[step:] != node[:-step]))
                 at = at[at + step >= new]
-                equal = _EQUAL_PAIRS[sketch[at] ^ sketch[at + step]].sum(axis=1) / (TREES * DEPTH)
-                alike = (equal - 0.25) / 0.75
+                equal = _EQUAL_HALVES[sketch[at] ^ sketch[at + step]].sum(axis=1) / (TREES * DEPTH)
+                alike = (equal - 1 / 16) * 16 / 15
                 at, alike = at[alike >= least], alike[alike >= least]
                 a, b = node[at], node[at + step]
                 found.append((np.minimum(a, b), np.maximum(a, b), alike))
