@@ -235,7 +235,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                        "stretches array<struct<anchor:bigint,stretch:bigint,first:int,n:int>>")
         .withColumn("row", F.monotonically_increasing_id()), "stretches")
     places = scanned.select("row", F.inline("stretches"))
-    often = places.groupBy("anchor").agg(F.count("*").alias("n_places")).where("n_places > 1").select("anchor")
+    # Written tables meet in joins that adaptive execution can split at a frequent anchor.
+    often = materialize(places.groupBy("anchor").agg(F.count("*").alias("n_places")).where("n_places > 1")
+                        .select("anchor"), "frequent-anchors")
     places = materialize(places.join(often, "anchor"), "shared-anchors")
 
     stretches = places.groupBy("anchor", "stretch").agg(

@@ -153,11 +153,11 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     rows = materialize(rows.withColumn("left_over", F.col("gap") - F.sum("size").over(within))
                        .withColumn("fits", F.col("left_over") >= 0), "last-pass")
     # One more document of the source may bring its sum closer to the target.
-    short = rows.groupBy("number").agg(
-        F.coalesce(F.min(F.when(F.col("fits"), F.col("left_over"))), F.first("rest")).alias("short"))
+    short = materialize(rows.groupBy("number").agg(
+        F.coalesce(F.min(F.when(F.col("fits"), F.col("left_over"))), F.first("rest")).alias("short")), "short-sums")
     open_rows = rows.where("not fits and size > 0").select("number", "size", "order", "id").join(short, "number")
-    filler = (open_rows.withColumn("miss", F.abs(F.col("short") - F.col("size"))).where("miss < short")
-              .groupBy("number").agg(F.min(F.struct("miss", "order", "id")).alias("filler")))
+    filler = materialize(open_rows.withColumn("miss", F.abs(F.col("short") - F.col("size"))).where("miss < short")
+                         .groupBy("number").agg(F.min(F.struct("miss", "order", "id")).alias("filler")), "fillers")
     rows = rows.join(filler, "number", "left").withColumn("last_pass", F.col("fits") | F.coalesce(
         F.col("order").eqNullSafe(F.col("filler.order")) & F.col("id").eqNullSafe(F.col("filler.id")), F.lit(False)))
     # That document's block may have no place in the last pass; then any shard will do.
