@@ -14,6 +14,7 @@ them, has file and offset of each record for reads in shuffled order.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -31,7 +32,7 @@ from ridecast.sources.tables import table_path
 
 FILE_BYTES = 32 << 20
 _HEAD, _NAME = struct.Struct("<QI"), struct.Struct("<qBB")
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 200_000
 _CUT = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -72,6 +73,12 @@ class Encoder(dict):
         return self.whole(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, so pieces that one has met serve the next."""
+    return Encoder(path)
+
+
 def masked_crc(data: bytes) -> int:
     """A rotated CRC-32 plus a constant, so that checksums of checksums stay useful."""
     crc = zlib.crc32(data)
@@ -106,7 +113,7 @@ def read_record(file: BinaryIO, offset: int, length: int) -> tuple[int | None, n
 
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encoder = _encoder(path)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         for batch in batches:
             frames, size = [], 0
