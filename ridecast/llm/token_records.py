@@ -32,7 +32,7 @@ from ridecast.sources.tables import table_path
 
 FILE_BYTES = 32 << 20
 _HEAD, _NAME = struct.Struct("<QI"), struct.Struct("<qBB")
-_CACHED_PIECES = 200_000
+_CACHED_PIECES = 250_000
 _CUT = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -42,8 +42,9 @@ class Encoder(dict):
 
     Byte-level vocabularies with the usual split pattern never join a space that is
     followed by other text with what stands before it. For them a text is encoded in
-    such pieces, and a piece that was met before is looked up. Other vocabularies
-    encode whole texts.
+    such pieces, and a piece that was met before is looked up. When the table of pieces
+    is full it becomes the older one, from which those that are met again move on. Other
+    vocabularies encode whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,18 +53,29 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.older: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         split = self.tokenizer.pre_tokenizer
         self.in_pieces = (self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel)
                           and split.use_regex and not split.add_prefix_space)
+        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            if piece[-1] in ".,;:!?" and piece[-2:-1].isalnum():  # always a token run of its own
+                return self[piece[:-1]] + self.marks[piece[-1]]
+            line = piece.find("\n", 1)
+            if 0 < line < len(piece) - 1 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
+                return self[piece[:line]] + self[piece[line:]]
+            ids = self.whole(piece if piece[0] == "\n" else " " + piece)
         if len(self) >= _CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.whole(" " + piece)
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
