@@ -36,11 +36,11 @@ def parse_feed_date(c: str | Column) -> Column:
     text (the bulk of the feed) skips the trimming regex.
     """
     raw = _col(c)
-    shape = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+    shape = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
     text = F.when(raw.rlike(shape), raw).otherwise(trim_spaces(raw))
-    return (F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return (F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                    F.try_to_date(text, "yyyy-MM-dd"))
-            .when(text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),
+            .when(text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy/MM/dd")))
 
 

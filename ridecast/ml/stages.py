@@ -161,23 +161,17 @@ class OneHotDropFirst(Estimator, HasInputCol, HasFitFilter, DefaultParamsReadabl
 
     handleUnseen = Param(Params._dummy(), "handleUnseen", "'error' or 'zero'",
                          typeConverter=TypeConverters.toString)
-    maxCategories = Param(Params._dummy(), "maxCategories",
-                          "refuse to learn more categories than this",
-                          typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCol=None, handleUnseen="error", fitFilter="", maxCategories=1000):
+    def __init__(self, inputCol=None, handleUnseen="error", fitFilter=""):
         super().__init__()
-        self._setDefault(handleUnseen="error", fitFilter="", maxCategories=1000)
+        self._setDefault(handleUnseen="error", fitFilter="")
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OneHotDropFirstModel":
         c = self.getInputCol()
-        limit = self.getOrDefault(self.maxCategories)
         values = (_fit_rows(df, self.getFitFilter()).select(c).filter(F.col(c).isNotNull())
-                  .distinct().limit(limit + 1).collect())
-        if len(values) > limit:
-            raise ValueError(f"{c} has more than {limit} categories")
+                  .distinct().collect())
         cats = sorted(v[0] for v in values)
         return OneHotDropFirstModel(inputCol=c, categories=[str(v) for v in cats],
                                     handleUnseen=self.getOrDefault(self.handleUnseen))

@@ -16,10 +16,17 @@ from ridecast.operators.splits import TEST, TRAIN, VALIDATION
 
 def fit_chain(features_df: DataFrame, features: Sequence[str], learner, log_target: bool = False,
               fit_split: str | Sequence[str] = TRAIN, feature_stages=()) -> PipelineModel:
-    """Fit imputation + assembly + learner on the rows of ``fit_split``."""
+    """Fit imputation + assembly + learner on the rows of ``fit_split``.
+
+    The rows are dealt to all cores and kept for the fit, which reads them many times.
+    """
     splits = [fit_split] if isinstance(fit_split, str) else list(fit_split)
     rows = presets.with_label(features_df.filter(F.col("split").isin(splits)), log_target)
-    return presets.model_chain(features, learner, log_target, feature_stages).fit(rows)
+    rows = rows.repartition(features_df.sparkSession.sparkContext.defaultParallelism, "instant").persist()
+    try:
+        return presets.model_chain(features, learner, log_target, feature_stages).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def split_metrics(scored: DataFrame, model_name: str,

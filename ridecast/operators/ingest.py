@@ -120,8 +120,3 @@ def current_hours(clean: DataFrame) -> DataFrame:
 def current_hours_from_feed(raw: DataFrame) -> DataFrame:
     """Raw feed to current hours: validate, de-duplicate, merge."""
     return current_hours(clean_hours(validate_feed(raw)))
-
-
-def distinct_deliveries(validated: DataFrame) -> DataFrame:
-    """One row per instant of a validated feed (earliest delivery), valid or not."""
-    return first_deliveries(validated)

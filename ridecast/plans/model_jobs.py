@@ -329,16 +329,18 @@ def _search(spark, data_dir, n_iter, folds, seed, space=None):
     return _cached(key, build)
 
 
-def final_model(spark: SparkSession, data_dir: str, search=(100, None)) -> DataFrame:
-    """Tuned boosting refitted on train + validation (log target); holdout predictions.
+def final_model(spark: SparkSession, data_dir: str, setting: dict | None = None,
+                selected_by: str = "boosted_trees") -> DataFrame:
+    """Boosting refitted on train + validation (log target); holdout predictions.
 
-    The model is saved and the predictions written; negatives are kept.
+    ``setting`` is one as in :data:`SEARCH_SPACE`; without it the full search picks it.
+    Features are those that ``selected_by`` keeps. The model is saved and the
+    predictions written; negatives are kept.
     """
-    best = _search(spark, data_dir, search[0], 3, 42, search[1])["best"]
-    union = union_train_validation(spark, data_dir)
+    best = setting or _search(spark, data_dir, 100, 3, 42)["best"]
+    union = union_train_validation(spark, data_dir, selected(spark, data_dir, selected_by))
     feats = [c for c in union.columns if c not in KEY_COLUMNS]
-    rows = presets.with_label(union.filter(F.col("split") == "fit"), True)
-    model = presets.model_chain(feats, _booster(best), log_target=True).fit(rows)
+    model = training.fit_chain(union, feats, _booster(best), log_target=True, fit_split="fit")
     _save(model, spark, "final_model")
     preds = model.transform(union.filter(F.col("split") == TEST)).select(
         "instant", "station_id", "dteday", "hr", "cnt", F.col("prediction").alias("predicted"))
@@ -431,23 +433,6 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, key)
 
 
-# A routine-sized search: the same grid with rounds scaled down twentyfold and
-# four settings, for scheduled runs where the full 100-setting search (300
-# boosting fits of up to 999 rounds) does not fit the time window.
-ROUTINE_SEARCH_SPACE = dict(SEARCH_SPACE, max_iter=("int", 5, 49))
-ROUTINE_SEARCH_SETTINGS = 4
-
-
-def routine_randomized_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Randomized search with a routine budget (4 settings, 5-49 rounds)."""
-    return _search(spark, data_dir, ROUTINE_SEARCH_SETTINGS, 3, 42, ROUTINE_SEARCH_SPACE)["frame"]
-
-
-def routine_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final refit using the routine search's best setting."""
-    return final_model(spark, data_dir, search=(ROUTINE_SEARCH_SETTINGS, ROUTINE_SEARCH_SPACE))
-
-
 # Reference SQL (DuckDB) for the jobs whose result is fixed by the data.
 def _norm(col: str) -> str:
     trimmed = (f"regexp_replace({col}, '^[\\s\\p{{Z}}\\x{{FEFF}}]+|[\\s\\p{{Z}}\\x{{FEFF}}]+$', "

@@ -1,0 +1,71 @@
+"""State tables whose partitions are replaced by new versions, switched in one step.
+
+A batch writes the new content of the partitions it touches into folders of its own,
+beside the older ones, and last a small commit table that names them. Readers follow
+the commits: until a batch's commit is there, all of them see the state before it, so a
+run may be stopped at any point. What a stopped run leaves behind is never read.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = "part bigint, batch bigint, version string"
+_PLACE = [T.StructField("version", T.StringType()), T.StructField("part", T.LongType())]
+
+
+def read_state(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A stored table, or None before anything was written.
+
+    Only a missing folder counts as "no state yet". Any other failure is raised:
+    treating an unreadable state as empty would lose rows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+class VersionedState:
+    """Tables under one folder, each row in a partition numbered ``part``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.folder, name)
+
+    def new_version(self, batch_id: int) -> str:
+        return f"{batch_id}-{uuid.uuid4().hex[:12]}"
+
+    def write(self, df: DataFrame, name: str, version: str) -> None:
+        """New content of partitions; ``df`` has the column ``part``."""
+        df.write.partitionBy("part").parquet(os.path.join(self.path(name), f"version={version}"))
+
+    def commit(self, spark: SparkSession, parts: list[int], batch_id: int, version: str) -> None:
+        """Switch the given partitions of all tables to a version, also those that are now empty."""
+        rows = [(part, batch_id, version) for part in parts]
+        spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(self.path("_commits"))
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType, parts: list[int] | None = None,
+             before: int | None = None) -> DataFrame:
+        """Current rows of a table with ``part``, or those before a batch that is run again."""
+        stored = read_state(spark, self.path(name), T.StructType([*schema.fields, *_PLACE]))
+        commits = read_state(spark, self.path("_commits"), _COMMITS)
+        if stored is None or commits is None:
+            return spark.createDataFrame([], T.StructType([*schema.fields, _PLACE[1]]))
+        if before is not None:
+            commits = commits.filter(F.col("batch") < before)
+        if parts is not None:
+            stored, commits = stored.filter(F.col("part").isin(parts)), commits.filter(F.col("part").isin(parts))
+        newest = commits.groupBy("part").agg(
+            F.max(F.struct("batch", "version")).alias("newest")).select("part", "newest.version")
+        return stored.join(newest, ["part", "version"], "left_semi").drop("version")
