@@ -51,14 +51,12 @@ def daily_by_user_type(hours: DataFrame) -> DataFrame:
 
 
 def monthly_demand(hours: DataFrame) -> DataFrame:
-    df = hours.withColumn("month", F.trunc("dteday", "month"))
-    means = grouped_means(df, ["system_id", "month"], {"avg_cnt": "cnt"})
-    labels = (df.filter(F.col("month").isNotNull())
-              .groupBy("system_id", "month")
-              .agg(F.min(F.concat_ws("-", "yr", "mnth")).alias("month_label")))
-    return (means.join(labels, ["system_id", "month"])
-            .select("system_id", "month", "month_label", "avg_cnt",
-                    F.bround("avg_cnt", 0).alias("avg_cnt_rounded")))
+    month = F.trunc("dteday", "month")
+    return (hours.withColumn("month", month).filter(_all_not_null(["system_id", "month"]))
+            .groupBy("system_id", "month")
+            .agg(F.min(F.concat_ws("-", "yr", "mnth")).alias("month_label"),
+                 F.avg(F.col("cnt").cast("double")).alias("avg_cnt"))
+            .withColumn("avg_cnt_rounded", F.bround("avg_cnt", 0)))
 
 
 def monthly_by_user_type(hours: DataFrame) -> DataFrame:

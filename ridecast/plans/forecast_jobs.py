@@ -102,8 +102,9 @@ EXPORT_SCHEMA = T.StructType([
 def predictions_export(spark: SparkSession, data_dir: str, run_id: int = 506,
                        path: str | None = None) -> DataFrame:
     """Write one run's predictions and actuals as headed CSV; return it read back."""
-    matched = evaluation.scored(load_forecast_actuals(spark, data_dir))
-    rows = matched.filter(F.col("run_id") == run_id).select(
+    issued = read_table(spark, data_dir, "forecasts").filter(F.col("run_id") == run_id)
+    matched = evaluation.scored(evaluation.forecast_actuals(issued, load_clean_hours(spark, data_dir)))
+    rows = matched.select(
         "forecast_id", "instant", F.col("actual").alias("Actual"),
         F.col("predicted").alias("Predicted"))
     path = path or os.path.join(new_output_dir(spark, "predictions_export"), "predictions")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ridecast.operators import ingest, quality
 from ridecast.session import new_output_dir
-from ridecast.sources.tables import read_feed
+from ridecast.sources.tables import read_feed, read_feed_csv, write_feed_csv
+from ridecast.streaming.feed_stream import FeedState
 
 LATE_ALLOWANCE_HOURS = 48
 
@@ -98,14 +99,22 @@ def hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_current_hours(clean: DataFrame, path: str) -> DataFrame:
-    """Merge clean records into the current-hours table stored at ``path``.
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed in its delivered form: written as headed CSV files, read with declared types."""
+    path = os.path.join(new_output_dir(spark, "feed_csv"), "feed")
+    write_feed_csv(read_feed(spark, data_dir), path)
+    return read_feed_csv(spark, path)
 
-    Idempotent: the stored table is a pure function of the set of records,
-    so re-running over the same input rewrites identical rows.
+
+def upsert_deliveries(feed: DataFrame, folder: str, delivery_id: int) -> DataFrame:
+    """Merge a delivery of the raw feed into the state kept in ``folder``; the current hours.
+
+    Deliveries are numbered upwards. Rows that a delivery does not touch stay, and one
+    that is merged again changes nothing.
     """
-    ingest.current_hours(clean).write.mode("overwrite").parquet(path)
-    return clean.sparkSession.read.parquet(path)
+    state = FeedState(folder)
+    state.merge_batch(feed, delivery_id)
+    return state.current_hours(feed.sparkSession)
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +122,7 @@ def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the session's written current-hours table (built once in the
     shared folder), so the reports that follow read it instead of merging
-    again. :func:`upsert_current_hours` writes the merge to a chosen path.
+    again. :func:`upsert_deliveries` merges a partial delivery into stored hours.
     """
     return load_current_hours(spark, data_dir)
 

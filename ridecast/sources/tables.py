@@ -29,14 +29,24 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rental_hours")
 
 
+#: Options that keep every value apart from every other in text form. Null has a mark of its
+#: own, so that empty text, white space and words such as NA stay what they are.
+FEED_CSV = {"header": True, "nullValue": "\u0001null", "emptyValue": "", "escape": '"', "nanValue": "NaN",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_feed_csv(feed: DataFrame, path: str) -> None:
+    """Write the hourly feed as headed CSV files to a new folder."""
+    feed.write.options(**FEED_CSV, quoteAll=True).csv(path)
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export of the hourly feed with the declared schema.
+    """Read headed CSV files of the hourly feed with the declared schema.
 
-    Malformed lines fail the job (FAILFAST) rather than turning into nulls;
-    the header must name the declared columns.
+    Values that do not fit their type fail the job instead of turning into nulls, and
+    the header must name the declared columns. A file is read by one task, because
+    notes may hold line breaks.
     """
     return (spark.read.schema(RAW_FEED_SCHEMA)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path))
+            .options(**FEED_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path))
