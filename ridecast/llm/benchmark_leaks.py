@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.graph import use_small_batches
 from ridecast.llm.words import split_words, text_slices
 from ridecast.sources.tables import table_path
 
@@ -183,6 +184,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     and are left out. Repeated documents and items give a row each. Other columns
     are not read.
     """
+    use_small_batches(docs.sparkSession)
     own = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias("text"))
     schema = f"`{id_col}` bigint, `{item_id_col}` bigint, edits bigint, end_word bigint"
 
@@ -208,6 +210,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text", edits_per_word: float = 0.2) -> DataFrame:
     """All rows and columns of the documents that contain no benchmark item."""
+    use_small_batches(docs.sparkSession)
     place = docs.columns.index(text_col)
 
     def clean(index: ItemIndex):

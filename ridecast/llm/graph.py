@@ -5,12 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.session import shared_dir
 
 
+BATCH_ROWS = 500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get texts in batches of at most ``BATCH_ROWS`` rows.
+
+    The usual 10,000 rows are made for numbers; as many long texts take hundreds of
+    megabytes in each worker. The setting stays with the session, as results are lazy.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store a narrow table in the shared checkpoint folder and go on from there."""
     shared_dir(df.sparkSession)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridecast.llm.graph import use_small_batches
 from ridecast.llm.words import text_slices
 from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
@@ -100,6 +101,7 @@ def identify_languages(docs: DataFrame, text_col: str = "text", declared: Column
     named ``out_col``; other names do not matter.
     """
     spark = docs.sparkSession
+    use_small_batches(docs.sparkSession)
     none = F.lit(None).cast("string")
     declared = F.lower(F.regexp_extract((none if declared is None else declared).cast("string"), "^[A-Za-z]+", 0))
     declared = F.when(declared != "", declared)

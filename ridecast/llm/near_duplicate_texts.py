@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.llm.graph import connected_components, cut_lineage
+from ridecast.llm.graph import connected_components, cut_lineage, use_small_batches
 from ridecast.llm.words import mix, run_hashes, split_words, text_slices
 from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
@@ -162,6 +162,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     similar texts of rows that have one, and are never kept. Rows that repeat
     an id share its links. Other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(own.mapInArrow(_signatures(shingle_words), SIGNATURES), "signatures")
     classes = (signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("node"))

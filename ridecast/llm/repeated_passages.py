@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.graph import use_small_batches
 from ridecast.llm.words import mix, run_hashes, split_words, text_slices
 from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
@@ -229,6 +230,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shorter texts lose nothing. Rows with a null or repeated id are rows like any
     other: of two equal rows both are removed. Other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     scanned = materialize(
         own.mapInArrow(_scan(length), "id bigint, text_md5 binary, n_words bigint, sha256 string, "

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridecast.llm.graph import use_small_batches
 from ridecast.session import new_output_dir
 from ridecast.sources.tables import table_path
 
@@ -169,6 +170,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     ``tokenizer_path`` must be readable on every executor.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records, index = f"{folder}/records", f"{folder}/index"
