@@ -36,54 +36,84 @@ _HEAD, _NAME = struct.Struct("<QI"), struct.Struct("<qBB")
 _CACHED_PIECES = 250_000
 _CUT = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+_RUN_END = re.compile(r"(?<=\S)(?=\n\S)|(?<=[^\W_])(?=[.,;:!?](?:\Z|\n\S))")
+_SPACE = re.compile(r"\s")
 
 
-class Encoder(dict):
+class Encoder:
     """Token ids of texts as bytes, by a ``tokenizers`` file.
 
     Byte-level vocabularies with the usual split pattern never join a space that is
     followed by other text with what stands before it. For them a text is encoded in
-    such pieces, and a piece that was met before is looked up. When the table of pieces
-    is full it becomes the older one, from which those that are met again move on. Other
-    vocabularies encode whole texts.
+    such pieces, and a piece that was met before is looked up. All new pieces of a text
+    are encoded in one call. When the table of pieces is full it becomes the older one,
+    from which those that are met again move on. Other vocabularies encode whole texts.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.dtype = np.dtype(f"<u{self.width}")
         split = self.tokenizer.pre_tokenizer
         self.in_pieces = (self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel)
                           and split.use_regex and not split.add_prefix_space)
         self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
+        # Byte-level vocabularies write a space as \u0120 and a line break as \u010a.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_piece[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            if piece[-1] in ".,;:!?" and piece[-2:-1].isalnum():  # always a token run of its own
-                return self[piece[:-1]] + self.marks[piece[-1]]
-            line = piece.find("\n", 1)
-            if 0 < line < len(piece) - 1 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
-                return self[piece[:line]] + self[piece[line:]]
-            ids = self.whole(piece if piece[0] == "\n" else " " + piece)
-        if len(self) >= _CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        self[piece] = ids
-        return ids
+        return self.ids(text).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not self.in_pieces:
             return self.whole(text)
-        pieces = _CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        return self.whole(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
+        first, *pieces = _CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        if len(self.known) >= _CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        if new := set(pieces).difference(self.known):
+            self._learn(new)
+        return self.whole(first) + b"".join(map(self.known.__getitem__, pieces))
+
+    def _learn(self, new: set[str]) -> None:
+        """Look up or encode pieces; line breaks and closing marks part them into runs with ids of their own."""
+        parted, runs = {}, set()
+        for piece in new:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+                continue
+            head, *rest = _RUN_END.split(piece)
+            runs.add(head)
+            if rest:
+                parted[piece] = head, rest
+                runs.update(run for run in rest if run[0] == "\n")
+        runs = runs.difference(self.known)
+        self.known.update((run, self.older[run]) for run in runs if run in self.older)
+        self._encode_runs([run for run in runs if run not in self.known])
+        for piece, (head, rest) in parted.items():
+            self.known[piece] = self.known[head] + b"".join(
+                self.known[run] if run[0] == "\n" else self.marks[run] for run in rest)
+
+    def _encode_runs(self, runs: list[str]) -> None:
+        """Encode runs as one text, cut again where a token opens with a space or line break."""
+        plain = [run for run in runs if not _SPACE.search(run, 1)]
+        ids = self.ids("".join([run if run[0] == "\n" else " " + run for run in plain]))
+        cuts = (np.flatnonzero(self.opens_piece[ids]) * self.width).tolist()
+        if len(cuts) == len(plain):
+            data = ids.tobytes()
+            self.known.update(zip(plain, [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]))
+        for run in runs:
+            if run not in self.known:
+                self.known[run] = self.whole(run if run[0] == "\n" else " " + run)
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,11 +1,13 @@
 """Token records, vectors, urls and dialogues. All rows are made up for the tests."""
 
 import os
+import random
 import tempfile
 
 import numpy as np
 import pytest
 
+from ridecast.llm import token_records
 from ridecast.llm.chat_perspectives import rotate_perspectives
 from ridecast.llm.near_duplicate_vectors import near_duplicate_vectors
 from ridecast.llm.token_records import Encoder, parse, read_record, write_token_records
@@ -81,3 +83,11 @@ def test_perspectives(spark):
     assert [first["ann"].text[a:b] for a, b in first["ann"].trained] == ["Hi < |im_end|><|im_end|>\n", "<|im_end|>\n"]
     assert [(r.speaker, r.trained) for r in got if r.conv_id == 2] == [(None, [])]
     assert len(got) == 5
+
+
+def test_text_in_pieces_has_the_ids_of_the_whole(monkeypatch):
+    monkeypatch.setattr(token_records, "_CACHED_PIECES", 50)
+    encoder, draw = Encoder(TOKENIZER), random.Random(5)
+    texts = ["", " ", "a  b ", "x.\ny", ".\nfoo", "a \n b\n", "it's 's \n's", "<|endoftext|> <|endoftext|>", "a_. b"]
+    texts += ["".join(draw.choices(" \n\t.,'sab1_!\u00e9\u00a0\u3000\u4e2d", k=draw.randint(1, 30))) for _ in range(3000)]
+    assert [t for t in texts if encoder.encode(t) != encoder.whole(t)] == []
