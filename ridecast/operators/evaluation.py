@@ -17,16 +17,6 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import abs_error, pct_error
 from ridecast.operators.splits import TEST, TRAIN, VALIDATION
 
-# Largest dimension table broadcast without a second thought; bigger ones
-# are left to the planner (sort-merge join, or AQE's runtime broadcast).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def error_metrics(df: DataFrame, group_cols: Sequence[str], actual: str = "actual",
                   predicted: str = "predicted") -> DataFrame:
@@ -114,7 +104,7 @@ def stored_model_comparison(matched: DataFrame, runs: DataFrame,
     n_runs = listed.count()
     # Run ids number a handful: broadcast (after the size check), so a run
     # holding most forecasts never becomes one shuffle partition.
-    df = scored(matched).join(broadcast_if_small(listed.select("run_id")), "run_id", "left_semi")
+    df = scored(matched).join(listed.select("run_id"), "run_id", "left_semi")
     common = (df.groupBy("instant").agg(F.count_distinct("run_id").alias("k"))
               .filter(F.col("k") == n_runs).select("instant"))
     metrics = error_metrics(df.join(common, "instant", "left_semi"), ["run_id"])
@@ -168,7 +158,7 @@ def hour_mean_baseline_metrics(split_df: DataFrame) -> DataFrame:
     base = (split_df.filter(F.col("split") == TRAIN)
             .groupBy("system_id", "hr").agg(F.avg(F.col("cnt").cast("double")).alias("baseline")))
     rows = split_df.filter(F.col("split").isin(VALIDATION, TEST))
-    joined = rows.join(broadcast_if_small(base), ["system_id", "hr"], "inner")
+    joined = rows.join(base, ["system_id", "hr"], "inner")
     return error_metrics(joined, ["split"], actual="cnt", predicted="baseline")
 
 

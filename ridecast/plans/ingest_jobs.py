@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridecast.operators import ingest, quality
 from ridecast.session import new_output_dir
-from ridecast.sources.tables import read_feed, read_feed_csv, write_feed_csv
+from ridecast.sources.tables import read_feed, read_feed_csv, table_version, write_feed_csv
 from ridecast.streaming.feed_stream import FeedState
 
 LATE_ALLOWANCE_HOURS = 48
@@ -24,22 +24,17 @@ LATE_ALLOWANCE_HOURS = 48
 _WRITTEN: dict[tuple, DataFrame] = {}
 
 
-def _feed_stamp(data_dir: str):
-    path = os.path.join(data_dir, "rental_hours.parquet")
-    return os.path.getmtime(path) if os.path.exists(path) else None
-
-
 def written_once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A derived table written once per session and feed version, then reused.
 
     Reports read the compact written table instead of re-running the ingest
-    shuffles; a changed feed file (new modification time) or a new session
+    shuffles; a change to any file of the feed or a new session
     rebuilds it. The table lives in the shared folder, so executor loss does
     not replay the ingest.
     """
     from ridecast.sources.sinks import materialize
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _feed_stamp(data_dir),
-           name)
+    key = (spark.sparkContext.applicationId, data_dir,
+           table_version(spark, data_dir, "rental_hours"), name)
     if key not in _WRITTEN:
         _WRITTEN[key] = materialize(build(), name)
     return _WRITTEN[key]

@@ -24,7 +24,7 @@ from ridecast.operators.splits import TEST, TRAIN, VALIDATION
 from ridecast.plans.split_jobs import split_hours
 from ridecast.session import new_output_dir
 from ridecast.sources.sinks import materialize
-from ridecast.sources.tables import read_table
+from ridecast.sources.tables import read_table, table_version
 
 _SESSION_CACHE: dict[tuple, object] = {}
 
@@ -39,9 +39,7 @@ KEY_COLUMNS = ["instant", "station_id", "dteday", "hr", "split", "cnt"]
 
 
 def _data_key(spark: SparkSession, data_dir: str) -> tuple:
-    path = os.path.join(data_dir, "rental_hours.parquet")
-    stamp = os.path.getmtime(path) if os.path.exists(path) else None
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp)
+    return spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "rental_hours")
 
 
 def _cached(key: tuple, build):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.schema import RAW_FEED_SCHEMA, TABLE_SCHEMAS
 
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Number and digest of a table's files by path, length and time; another one once any file changes.
+
+    Spark lists the files, so this holds on every file system; their content is not read.
+    """
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count("*"), digest).first())
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw hourly feed as delivered."""
     return read_table(spark, data_dir, "rental_hours")

@@ -1,7 +1,9 @@
 """Feed files in text form, dates with line breaks and partial deliveries."""
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,17 @@ def test_partial_delivery_keeps_other_hours(spark):
     ingest_jobs.upsert_deliveries(feed.filter(late), folder, 1)
     merged = ingest_jobs.upsert_deliveries(feed.filter(late), folder, 1)
     assert_same_rows(merged, duckdb_frame(data, ingest_jobs.HOURLY_UPSERT_SQL))
+
+
+def test_one_rewritten_file_of_the_feed_is_seen(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    feed = pq.read_table(sf_dir("sf0.001") + "/rental_hours.parquet")
+    os.mkdir(folder + "/rental_hours.parquet")
+    half = len(feed) // 2
+    pq.write_table(feed.slice(0, half), folder + "/rental_hours.parquet/a.parquet")
+    pq.write_table(feed.slice(half), folder + "/rental_hours.parquet/b.parquet")
+    before = ingest_jobs.load_records(spark, folder)
+    assert ingest_jobs.load_records(spark, folder) is before
+    pq.write_table(feed.slice(half, 10), folder + "/rental_hours.parquet/b.parquet")
+    expected = len(set(feed.slice(0, half + 10)["instant"].to_pylist()))
+    assert ingest_jobs.load_records(spark, folder).count() == expected < before.count()
