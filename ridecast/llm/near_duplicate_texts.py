@@ -10,6 +10,9 @@
 3. Pairs are confirmed by the exact similarity of their full shingle sets,
    best candidates first. A pair is skipped only when its two ends are already
    connected, so no component depends on which pair was tried first.
+4. Where more rows share the shortest prefix than a row has neighbours, all pairs
+   of them that are still apart are compared, in blocks of bounded size that return
+   at most one link per joined component.
 
 Recall: a pair of similarity 0.8 shares the shortest prefix in one tree with
 probability 0.8 ** 4 = 0.41, and in at least one of 16 trees with 0.9998.
@@ -32,6 +35,7 @@ from ridecast.sources.tables import table_path
 
 TREES, DEPTH, SHORTEST = 16, 8, 4
 NEIGHBOURS = 10
+BLOCK_SHINGLES = 1 << 19
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURES = "id bigint, n_shingles bigint, digest binary, labels binary, sketch binary"
@@ -147,6 +151,87 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, percent), "a bigint, b bigint"))
 
 
+def _shingles(width: int):
+    """The hashed shingle set of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in text_slices(batch.column(1)):
+                words = split_words(texts, lower=True)
+                runs = run_hashes(words.hashes, width)
+                sets = [np.unique(runs[a:b - width + 1]) if b - a >= width else run_hashes(words.hashes[a:b], b - a)
+                        for a, b in zip(words.rows[:-1], words.rows[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)),
+                                                  pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "shingles"])
+    return run
+
+
+def _compare_blocks(percent: int):
+    """Links that join components, from each row of the outer block to all rows of the inner one."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.filter(pa.array([len(x.as_buffer()) > 0 for x in group.column("shingles")], pa.bool_()))
+        outer = group.column("outer").to_numpy()
+        group = pa.concat_tables([group.filter(pa.array(~outer)), group.filter(pa.array(outer))])
+        n = int((~outer).sum())
+        nodes, component = group.column("node").to_numpy(), group.column("component").to_numpy().copy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+        links = []
+        if 0 < n < len(sets):
+            sizes = np.array([len(x) for x in sets])
+            ends = np.cumsum(sizes)
+            numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            inner, starts = numbers[:ends[n - 1]], ends[:n] - sizes[:n]
+            own = np.zeros(numbers.max() + 1, np.uint8)
+            for i in range(n, len(sets)):
+                if (component[:n] == component[i]).all():
+                    continue
+                mine = numbers[ends[i] - sizes[i]:ends[i]]
+                own[mine] = 1
+                both = np.add.reduceat(own[inner], starts, dtype=np.int64)
+                own[mine] = 0
+                near = np.flatnonzero((component[:n] != component[i])
+                                      & (100 * both >= percent * (sizes[:n] + sizes[i] - both)))
+                joined, first = np.unique(component[near], return_index=True)
+                links += [(nodes[i], nodes[j]) for j in near[first]]
+                component[np.isin(component, joined)] = component[i]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+    return run
+
+
+def _crowded_links(heads: DataFrame, groups: DataFrame, own: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between components among all rows that share a shortest prefix with more than ``NEIGHBOURS`` others.
+
+    Every row outside a region's largest component is compared with all rows of the
+    region. That work grows with the square of a region's size only where its texts
+    are alike but not linked.
+    """
+    size = 2 * DEPTH
+    placed = (heads.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "labels",
+                      F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+              .withColumn("prefix", F.expr(f"substring(labels, tree * {size} + 1, {2 * SHORTEST})")).drop("labels"))
+    region = ["tree", "prefix"]
+    crowded = (placed.groupBy(region).agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where((F.col("rows") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select(region))
+    members = materialize(placed.join(crowded, region), "crowded-regions")
+    parts = members.groupBy(*region, "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("n"))
+    largest = F.max(F.struct("rows", "component", "n"))
+    plan = parts.groupBy(region).agg(largest["component"].alias("largest"), F.sum("n").alias("n"), largest["n"].alias("of_largest")).select(
+        *region, "largest", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("inner_blocks"),
+        F.ceil((F.col("n") - F.col("of_largest")) / BLOCK_SHINGLES).cast("int").alias("outer_blocks"))
+    members = members.join(plan, region)
+    number = F.xxhash64("id")
+    numbers = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    inner = members.select(*region, "id", "component", F.lit(False).alias("outer"),
+                           F.pmod(number, "inner_blocks").cast("int").alias("x"), numbers("outer_blocks").alias("y"))
+    outer = members.where("component <> largest").select(
+        *region, "id", "component", F.lit(True).alias("outer"),
+        numbers("inner_blocks").alias("x"), F.pmod(number, "outer_blocks").cast("int").alias("y"))
+    texts = own.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
+    sets = texts.mapInArrow(_shingles(width), "node bigint, shingles binary")
+    return (inner.union(outer).withColumnRenamed("id", "node").join(sets, "node")
+            .groupBy(*region, "x", "y").applyInArrow(_compare_blocks(percent), "a bigint, b bigint"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar texts.
@@ -167,9 +252,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = materialize(own.mapInArrow(_signatures(shingle_words), SIGNATURES), "signatures")
     classes = (signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("node"))
                .where("node is not null"))
-    heads = signed.join(classes, (signed.id == classes.node) & (signed.digest == classes.digest), "left_semi")
+    heads = materialize(signed.join(classes, (signed.id == classes.node) & (signed.digest == classes.digest), "left_semi")
+                        .dropDuplicates(["id", "digest"]), "distinct-texts")
     size = 2 * DEPTH
-    orders = heads.dropDuplicates(["id", "digest"]).select(
+    orders = heads.select(
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "id", "labels", "sketch").select(
         "tree", F.expr(f"substring(labels, tree * {size} + 1, {size})").alias("label"), "id", "sketch")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -178,6 +264,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .mapInArrow(_neighbours(percent / 100), "a bigint, b bigint, alike double")
         .groupBy("a", "b").agg(F.max("alike").alias("alike")))
     groups = _connect(pairs, own, shingle_words, percent)
+    more = cut_lineage(_crowded_links(heads, groups, own, shingle_words, percent))
+    if not more.isEmpty():
+        groups = connected_components(more.union(groups.select("node", "component")))
     found = classes.join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     return (signed.join(found, "digest", "left")

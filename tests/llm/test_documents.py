@@ -69,6 +69,30 @@ def test_near_duplicates_match_all_pairs(docs, width):
         (i, len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_near_duplicates_in_a_dense_group_match_all_pairs(spark):
+    """Texts on one template share three quarters of their shingles; few are close enough to be linked."""
+    rnd = random.Random(5)
+    template = ["t%d" % i for i in range(240)]
+    texts = []
+    for i in range(500):
+        own = ["o%d_%d" % (i, j) for j in range(36)]
+        texts.append(own)
+        if i % 5 == 0:
+            texts.append(own[:rnd.randint(12, 16)] + ["p%d_%d" % (i, j) for j in range(22)])
+    rnd.shuffle(texts)
+    texts = [" ".join(template + own) for own in texts]
+    sets = [shingle_set(t, 5) for t in texts]
+    want = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                want = [min(want[a], want[b]) if x in (want[a], want[b]) else x for x in want]
+    assert 20 < len(want) - len(set(want)) < 110
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == want
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = near_duplicate_groups(odd).collect()
     assert len(rows) == 6 and {r.component_id for r in rows if r.doc_id == 1} == {1}
