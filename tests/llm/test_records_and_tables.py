@@ -57,6 +57,23 @@ def test_vectors_match_all_pairs(spark):
     assert near_duplicate_vectors(empty).count() == 0
 
 
+@pytest.mark.parametrize(("n", "block"), [(50_000, 1024), (12_000, 64)])
+def test_vectors_of_a_dense_label_match_all_pairs(spark, monkeypatch, n, block):
+    """Pairs just over the threshold among vectors of similar directions, by all pairs and by passes."""
+    monkeypatch.setattr("ridecast.llm.near_duplicate_vectors.BLOCK", block)
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = n // 20
+    rows = unit(2 * unit(rng.standard_normal((1, 64))) + unit(rng.standard_normal((n, 64))))
+    aside = rng.standard_normal((near, 64))
+    aside = unit(aside - (aside * rows[:near]).sum(axis=1, keepdims=True) * rows[:near])
+    rows = np.concatenate((rows, 0.935 * rows[:near] + (1 - 0.935 ** 2) ** 0.5 * aside))
+    want = np.concatenate([(part @ rows.T >= 0.93).sum(axis=1) - 1 for part in np.array_split(rows, 50)])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")
+    got = near_duplicate_vectors(frame).orderBy("vec_id").collect()
+    assert want.sum() >= 2 * near and [r.n_links for r in got] == want.tolist()
+
+
 def test_urls(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/en/1"), ("block", "bad.com", "/")]
     link = '<a href="http://bad.com/x">x</a>'
