@@ -23,15 +23,22 @@ from ridecast.sources.tables import table_path
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is identified."""
+    """Documents whose language is identified, each with a ``row_key`` of its own."""
     found = identify_languages(docs, declared=F.col("lang"), host=F.col("source"), out_col="_identified")
-    return found.where("_identified.language is not null").drop("_identified")
+    return found.where("_identified.language is not null").drop("_identified").withColumn(
+        "row_key", F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, on five-word shingles at 80 percent."""
-    kept = near_duplicate_groups(docs, shingle_words=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, on five-word shingles at 80 percent.
+
+    It is the one with the smallest ``doc_id``. Rows are told apart by ``row_key``, so
+    repeated rows leave one and rows without an id are documents like others.
+    """
+    groups = near_duplicate_groups(docs, id_col="row_key", shingle_words=5, percent=80).select("row_key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = docs.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return docs.join(kept, "row_key", "left_semi").select(*docs.columns).drop("row_key")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +47,12 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sources at their target weights; a document stands there as often as the mixture takes it."""
-    return mixed_rows(docs)
+    """Sources at their target weights; a document stands there as often as the mixture takes it.
+
+    Near-duplicate removal leaves no text twice, so a text's digest is its document's key,
+    also where ``doc_id`` is null or repeated.
+    """
+    return mixed_rows(docs.withColumn("text_key", F.sha2("text", 256)), id_col="text_key").drop("text_key")
 
 
 def as_token_records(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
