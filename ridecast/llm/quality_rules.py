@@ -98,9 +98,10 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All runs of ``ORDER`` bytes within a text, each as one number, and their texts."""
     data, offsets = _bytes_of(texts)
     n = max(0, len(data) - ORDER + 1)
-    grams = np.zeros(n, np.int64)
-    for i in range(ORDER):
-        grams = grams << 8 | data[i:i + n]
+    grams = data[:n].astype(np.int64)
+    for i in range(1, ORDER):
+        grams <<= 8
+        grams |= data[i:i + n]
     text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
     at = np.flatnonzero(text[:n] == text[len(data) - n:]) if n else np.zeros(0, np.int64)
     return grams[at], text[at]
@@ -137,13 +138,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from summed()
 
 
-def _discounts(level: DataFrame) -> DataFrame:
-    """What counts of one, two, and three or more give up, by language."""
+def _discounts(levels: list[DataFrame]) -> DataFrame:
+    """What counts of one, two, and three or more give up, by language and length of the n-grams."""
     n = [F.count_if(F.col("n") == i).cast("double").alias(f"n{i}") for i in range(1, 5)]
     y = F.expr("try_divide(n1, n1 + 2 * n2)")
     taken = [F.least(F.greatest(F.coalesce(i - (i + 1) * y * F.expr(f"try_divide(n{i + 1}, n{i})"), F.lit(i / 2)),
                                 F.lit(0.0)), F.lit(float(i))).alias(f"d{i}") for i in range(1, 4)]
-    return level.groupBy("language").agg(*n).select("language", *taken)
+    found = None
+    for size, level in enumerate(reversed(levels), 1):
+        own = level.groupBy("language").agg(*n).select(F.lit(size).alias("size"), "language", *taken)
+        found = own if found is None else found.union(own)
+    return materialize(found, "discounts")
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -156,14 +161,14 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     for size in range(order - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")
         levels.append(levels[-1].groupBy("language", shorter).agg(F.count("*").alias("n")))
-    lower = None
+    discounts, lower = _discounts(levels), None
     for size, level in enumerate(reversed(levels), 1):
         history = Window.partitionBy("language", F.shiftright("gram", 8))  # at most one row for each byte
         total = F.sum("n").over(history)
         spared = sum((F.col(f"d{i}") * F.count_if(F.col("n") == i if i < 3 else F.col("n") >= 3).over(history)
                       for i in range(1, 4)), F.lit(0.0))
         discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        level = level.join(_discounts(level), "language").select(
+        level = level.join(discounts.where(F.col("size") == size), "language").select(
             "language", "gram", ((F.col("n") - discount) / total).alias("own"), (spared / total).alias("rest"),
             F.col("gram").bitwiseAND((1 << 8 * (size - 1)) - 1).alias("shorter"))
         if lower is None:
@@ -177,23 +182,43 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def _hashes(grams: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    return mix(grams.astype(np.uint64) | languages.astype(np.uint64) << np.uint64(8 * ORDER))
+    """Different numbers for different n-grams, spread evenly over 64 bits."""
+    return (grams | languages << 8 * ORDER).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+class HashedLogs:
+    """Log probabilities by sorted hashes; the first bits of a hash tell where to look."""
+
+    def __init__(self, hashes: np.ndarray, logs: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], np.uint64((1 << 64) - 1))
+        self.logs = np.append(logs[order], 0.0).astype(np.float32)
+        bits = max(1, len(hashes).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The logs of ``hashes``, 0 for those that are not there."""
+        at = self.first[hashes >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return np.where(self.hashes[at] == hashes, self.logs[at], np.float32(0))
 
 
 def _language_numbers(languages: list[str]) -> np.ndarray:
     return np.array([crc32(language.encode()) & 0xFFFFFF for language in languages], np.int64)
 
 
-def _add_logs(keys: np.ndarray, logs: np.ndarray):
+def _add_logs(model: HashedLogs):
     """Sum of the log probabilities of each text's n-grams that are in the block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = _language_numbers(batch.column(0).to_pylist())
-            for begin, texts in text_slices(batch.columns[-1], 1 << 19):
+            for begin, texts in text_slices(batch.columns[-1], 1 << 17):
                 grams, text = _grams(texts)
-                own = _hashes(grams, languages[begin + text])
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                found = np.where(keys[at] == own, logs[at], 0.0)
+                found = model.find(_hashes(grams, languages[begin + text]))
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(begin, len(texts)) for c in batch.columns[:-1]),
                      pa.array(np.bincount(text, found, len(texts)).astype(float)), pa.array(np.bincount(text, minlength=len(texts)))],
@@ -214,12 +239,10 @@ def perplexities(texts: DataFrame) -> DataFrame:
         if not len(rows):
             continue
         numbers = _language_numbers(names.dictionary.to_pylist())[names.indices.to_numpy()]
-        keys = _hashes(rows["gram"].to_numpy(), numbers)
-        order = np.argsort(keys)
+        logs = HashedLogs(_hashes(rows["gram"].to_numpy(), numbers), np.log(rows["p"].to_numpy()))
         scored = materialize(
             texts.select("language", "text_key", "text")
-            .mapInArrow(_add_logs(keys[order], np.log(rows["p"].to_numpy()[order]).astype(np.float32)),
-                        "language string, text_key bigint, log_sum double, n_grams bigint")
+            .mapInArrow(_add_logs(logs), "language string, text_key bigint, log_sum double, n_grams bigint")
             .dropDuplicates(["language", "text_key"]), "text-scores")
         parts = scored if parts is None else parts.union(scored)
     if parts is None:
