@@ -255,60 +255,3 @@ class StandardizerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
             centred = F.col(c).cast("double") - F.lit(m)
             new[c] = centred / F.lit(s) if s > 0 else centred
         return df.withColumns(new)
-
-
-class RandomFourierFeatures(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable,
-                            DefaultParamsWritable):
-    """Random Fourier features approximating an RBF kernel (Rahimi & Recht, 2007).
-
-    z(x) = sqrt(2/D) * cos(W x + b), W ~ N(0, 2*gamma*I), b ~ U(0, 2*pi), so
-    z(x) . z(y) approximates exp(-gamma * |x - y|^2). W and b are drawn once
-    from ``seed`` and stored as parameters. The map is one matrix product per
-    Arrow batch (``mapInPandas``), spread over the partitions; missing inputs
-    count as 0 (the mean after standardization). The output is a vector.
-    """
-
-    weights = Param(Params._dummy(), "weights", "row-major D x d projection",
-                    typeConverter=TypeConverters.toListFloat)
-    offsets = Param(Params._dummy(), "offsets", "D phase offsets",
-                    typeConverter=TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, inputCols=None, outputCol="features", weights=None, offsets=None):
-        super().__init__()
-        self._setDefault(outputCol="features")
-        self._set(**self._input_kwargs)
-
-    @classmethod
-    def draw(cls, input_cols, n_components: int, gamma: float, seed: int = 42,
-             output_col: str = "features") -> "RandomFourierFeatures":
-        import numpy as np
-        rng = np.random.default_rng(seed)
-        w = rng.normal(0.0, (2.0 * gamma) ** 0.5, size=(n_components, len(input_cols)))
-        b = rng.uniform(0.0, 2.0 * np.pi, size=n_components)
-        return cls(inputCols=list(input_cols), outputCol=output_col,
-                   weights=[float(v) for v in w.ravel()], offsets=[float(v) for v in b])
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        import numpy as np
-        from pyspark.ml.functions import array_to_vector
-        from pyspark.sql import types as T
-
-        cols = list(self.getInputCols())
-        out = self.getOutputCol()
-        b = np.asarray(self.getOrDefault(self.offsets))
-        w = np.asarray(self.getOrDefault(self.weights)).reshape(len(b), len(cols))
-        scale = (2.0 / len(b)) ** 0.5
-        tmp = f"{out}__array"
-        schema = T.StructType(list(df.schema.fields)
-                              + [T.StructField(tmp, T.ArrayType(T.DoubleType()))])
-
-        def project(batches):
-            for pdf in batches:
-                x = pdf[cols].astype("float64").fillna(0.0).to_numpy()
-                z = scale * np.cos(x @ w.T + b)
-                pdf[tmp] = list(z)
-                yield pdf
-
-        return (df.mapInPandas(project, schema)
-                .withColumn(out, array_to_vector(F.col(tmp))).drop(tmp))

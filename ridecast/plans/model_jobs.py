@@ -14,11 +14,11 @@ import os
 import random
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridecast.ml import learners, presets, stages, training
+from ridecast.ml import kernels, learners, presets, stages, training
 from ridecast.operators import scenarios as scen
 from ridecast.operators.splits import TEST, TRAIN, VALIDATION
 from ridecast.plans.split_jobs import split_hours
@@ -158,28 +158,31 @@ def log_target_training(spark: SparkSession, data_dir: str, spec=BOOSTING_SPEC)
                    save_as=f"{spec[0]}_log_target")
 
 
-def kernel_regression(spark: SparkSession, data_dir: str, c: float = 1.0,
-                      n_components: int = 300) -> DataFrame:
-    """RBF-kernel regression on standardized study features (random Fourier features).
+def _kernel_scores(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """MAE and MAPE per split of support-vector regressions on standardized study features."""
+    def build():
+        table, features, _ = prepared_features(spark, data_dir, "study")
+        table = table.filter(F.col("split").isin(TRAIN, VALIDATION))
+        scaled = stages.Standardizer(inputCols=list(features), fitFilter=presets.TRAIN_ROWS).fit(table).transform(table)
+        models = kernels.fit_kernels(scaled.filter(presets.TRAIN_ROWS), features, "cnt", names)
+        return {name: materialize(training.split_metrics(kernels.predict(scaled, model, features), name, (TRAIN, VALIDATION)),
+                                  f"{name}_kernel_scores") for name, model in models.items()}
+    return _cached(_data_key(spark, data_dir) + ("kernels", *names), build)
 
-    The RBF width follows the common 'scale' rule, gamma = 1 / (d * var) with
-    var = 1 after standardization. The penalty is 1 / (C * n) for n training
-    rows; Huber loss stands in for the epsilon-insensitive loss, which MLlib
-    does not offer.
-    """
-    table, names, _ = prepared_features(spark, data_dir, "study")
-    n_train = table.filter(F.col("split") == TRAIN).count()
-    rff = stages.RandomFourierFeatures.draw(names, n_components, gamma=1.0 / len(names),
-                                            output_col="features")
-    chain = Pipeline(stages=[
-        stages.Standardizer(inputCols=list(names)),
-        rff,
-        learners.huber_linear(1.0 / (c * max(n_train, 1)))
-        .setFeaturesCol("features").setLabelCol("label"),
-    ])
-    model = chain.fit(presets.with_label(table.filter(F.col("split") == TRAIN), False))
-    return training.split_metrics(model.transform(table), "kernel_regression",
-                                  (TRAIN, VALIDATION))
+
+def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-vector regression with an RBF kernel (C 1, epsilon 0.1) on standardized study features."""
+    return _kernel_scores(spark, data_dir, ["rbf"])["rbf"].withColumn("model_name", F.lit("kernel_regression"))
+
+
+def kernel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same regression with each kernel, ranked by validation MAE; all are fitted in the same passes."""
+    out = None
+    for scores in _kernel_scores(spark, data_dir, list(kernels.KERNELS)).values():
+        out = scores if out is None else out.unionByName(scores)
+    validation = out.filter(F.col("split") == VALIDATION).select("model_name", F.col("mae").alias("by"))
+    ranks = validation.select("model_name", F.row_number().over(Window.orderBy("by", "model_name")).alias("rank"))
+    return out.join(ranks, "model_name").select(F.col("model_name").alias("kernel"), "split", "mae", "mape", "rank")
 
 
 # ---------------------------------------------------------------- selection
@@ -277,7 +280,6 @@ def time_folds(rows: DataFrame, k: int = 3) -> DataFrame:
     the hour, so no global sort of the fact rows is needed. The first n mod k
     folds get one extra row.
     """
-    from pyspark.sql import Window
     per_hour = rows.groupBy("dteday", "hr").agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy("dteday", "hr").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_hour.withColumn("before", F.coalesce(F.sum("n").over(running), F.lit(0)))
