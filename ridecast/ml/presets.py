@@ -78,9 +78,17 @@ def feature_stages(preset: str, fit_filter: str = TRAIN_ROWS) -> list:
     raise ValueError(f"unknown feature preset {preset!r}")
 
 
-def fit_features(split_df: DataFrame, preset: str) -> tuple[PipelineModel, list[str]]:
-    """Fit a preset on the training rows; return the model and its feature names."""
-    model = Pipeline(stages=feature_stages(preset)).fit(split_df)
+def fit_features(split_df: DataFrame, preset: str, unseen: str = "error") -> tuple[PipelineModel, list[str]]:
+    """Fit a preset on the training rows; return the model and its feature names.
+
+    ``unseen`` says what a category that the training rows lack does later: fail the job
+    (``error``) or have no indicator set (``zero``).
+    """
+    parts = feature_stages(preset)
+    for stage in parts:
+        if isinstance(stage, stages.OneHotDropFirst):
+            stage.set(stage.handleUnseen, unseen)
+    model = Pipeline(stages=parts).fit(split_df)
     base = STUDY_BASE_FEATURES if preset == "study" else SERVING_BASE_FEATURES
     onehot = [s for s in model.stages if isinstance(s, stages.OneHotDropFirstModel)]
     return model, base + [c for s in onehot for c in s.outputColumns()]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import abs_error, pct_error
+from ridecast.schema import STATION_HOUR_KEY
 from ridecast.operators.splits import TEST, TRAIN, VALIDATION
 
 
@@ -179,3 +180,40 @@ def weekly_drift(matched: DataFrame) -> DataFrame:
             .withColumn("first_week_mae", F.first("mae").over(w))
             .select("run_id", "week", "rows", "mae", "mape", "first_week", "first_week_mae",
                     (F.col("mae") - F.col("first_week_mae")).alias("mae_change")))
+
+
+def forecasts_in_force(matched: DataFrame, current: DataFrame) -> DataFrame:
+    """Per station-hour: the newest forecast issued by the time it began, whichever run made it.
+
+    A forecast belongs to the station-hour of the record it names, whichever version that is;
+    ``actual`` is the current count, corrections included. Later forecasts change nothing.
+    """
+    begins = F.timestamp_seconds(F.unix_date("dteday").cast("bigint") * 86400 + F.col("hr") * 3600)
+    known = matched.filter(F.col("predicted").isNotNull() & ~F.isnan("predicted") & (F.col("issued_at") <= begins))
+    newest = known.groupBy(*STATION_HOUR_KEY).agg(
+        F.max(F.struct("issued_at", "forecast_id", "run_id", "predicted")).alias("newest"))
+    return newest.join(current.select(*STATION_HOUR_KEY, F.col("cnt").alias("actual")), STATION_HOUR_KEY).select(
+        *STATION_HOUR_KEY, "newest.forecast_id", "newest.run_id", "newest.issued_at", "newest.predicted", "actual")
+
+
+def forecast_coverage(runs: DataFrame, matched: DataFrame, current: DataFrame) -> DataFrame:
+    """Per run: current station-hours in its covered dates, and how many of them it forecast.
+
+    A run's dates are listed and meet the station-hours by date, already counted by station
+    and day. A station-hour with several forecasts counts once.
+    """
+    days = runs.filter(F.col("covers_from") <= F.col("covers_to")).select(
+        "run_id", F.explode(F.sequence("covers_from", "covers_to")).alias("dteday"))
+    expected = days.join(current.groupBy("station_id", "dteday").agg(F.count(F.lit(1)).alias("hours")), "dteday")
+    known = matched.filter(F.col("predicted").isNotNull() & ~F.isnan("predicted"))
+    made = (known.select("run_id", *STATION_HOUR_KEY).distinct().groupBy("run_id", "station_id", "dteday")
+            .agg(F.count(F.lit(1)).alias("made")))
+    has_any = F.col("made") > 0
+    per_run = expected.join(made, ["run_id", "station_id", "dteday"], "left").groupBy("run_id").agg(
+        F.sum("hours").alias("hours"), F.sum("made").alias("made"),
+        (F.count_distinct("station_id") - F.count_distinct(F.when(has_any, F.col("station_id")))).alias("stations"),
+        (F.count_distinct("dteday") - F.count_distinct(F.when(has_any, F.col("dteday")))).alias("days"))
+    return runs.select("run_id").join(per_run, "run_id", "left").select(
+        "run_id", F.coalesce("hours", F.lit(0)).alias("station_hours"), F.coalesce("made", F.lit(0)).alias("forecast_hours"),
+        (F.coalesce("made", F.lit(0)) / F.col("hours")).alias("share"),
+        F.coalesce("stations", F.lit(0)).alias("skipped_stations"), F.coalesce("days", F.lit(0)).alias("skipped_days"))

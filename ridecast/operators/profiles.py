@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import code_label, day_type
@@ -161,3 +161,37 @@ def cleaned_hourly_by_day_type(hours: DataFrame, outlier: "F.Column",
             .groupBy("system_id", "day_type", "hr")
             .agg(F.avg(F.when(~F.col("_out"), F.col("cnt").cast("double"))).alias("avg_cnt"),
                  F.count_if(F.col("_out")).alias("removed")))
+
+
+def dashboard_charts(hours: DataFrame, weekend_days: Iterable[int] = WEEKEND_DAYS) -> DataFrame:
+    """Points of every demand chart (``chart``, ``system_id``, ``x``, ``series``, ``value``), in one pass.
+
+    All groupings are sets of one aggregation, so all charts show the same state. Points with
+    a null key are left out, as in the single profiles; means of holidays are rounded as there.
+    """
+    keys = {"dteday": F.col("dteday"), "month": F.trunc("dteday", "month"), "season": F.col("season"),
+            "weathersit": F.col("weathersit"), "holiday": F.col("holiday"), "hr": F.col("hr")}
+    by = with_day_type(hours, weekend_days).filter(F.col("system_id").isNotNull()).select(
+        "system_id", "day_type", *(x.alias(name) for name, x in keys.items()),
+        *(F.col(name).cast("double").alias(name) for name in ("cnt", "casual", "registered")))
+    sets = [[F.col("system_id"), F.col(name)] + ([F.col("day_type")] if name == "hr" else []) for name in keys]
+    grouped = [F.col("system_id"), F.col("day_type"), *map(F.col, keys)]
+    means = by.groupingSets(sets, *grouped).agg(
+        *(F.avg(name).alias(f"avg_{name}") for name in ("cnt", "casual", "registered")))
+
+    def point(chart: str, x: str, series: str | Column, value: str, digits: bool = False) -> Column:
+        mean = F.col(f"avg_{value}")
+        return F.when(F.col(x).isNotNull() & (F.col("day_type").isNotNull() if x == "hr" else F.lit(True)), F.struct(
+            F.lit(chart).alias("chart"), F.col(x).cast("string").alias("x"),
+            (F.lit(series) if isinstance(series, str) else series).alias("series"),
+            (F.bround(mean, 0) if digits else mean).alias("value")))
+
+    day_type = F.col("day_type")
+    points = [*(point("daily", "dteday", user, user) for user in ("casual", "registered")), point("monthly", "month", "cnt", "cnt"),
+              *(point("monthly_users", "month", user, user) for user in ("casual", "registered")),
+              point("season", "season", "cnt", "cnt"), point("weather", "weathersit", "cnt", "cnt"),
+              *(point("holiday", "holiday", user, user, True) for user in ("casual", "registered")),
+              point("hourly", "hr", day_type, "cnt"),
+              *(point(f"hourly_{user}", "hr", day_type, user) for user in ("casual", "registered"))]
+    return (means.select("system_id", F.explode(F.array_compact(F.array(*points))).alias("p"))
+            .select("p.chart", "system_id", "p.x", "p.series", "p.value"))

@@ -211,3 +211,42 @@ SELECT run_id, week, rows, mae, mape,
        first_value(mae) OVER (PARTITION BY run_id ORDER BY week) AS first_week_mae,
        mae - first_value(mae) OVER (PARTITION BY run_id ORDER BY week) AS mae_change
 FROM weekly"""
+
+
+def forecast_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What planners had to go by: each station-hour's newest forecast before it began."""
+    return evaluation.forecasts_in_force(load_forecast_actuals(spark, data_dir), load_current_hours(spark, data_dir))
+
+
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the station-hours in each run's dates that it forecast, and what it skipped."""
+    return evaluation.forecast_coverage(read_table(spark, data_dir, "model_runs"), load_forecast_actuals(spark, data_dir),
+                                        load_current_hours(spark, data_dir))
+
+
+_KNOWN_FORECASTS = "WITH " + VALIDATED_FEED_SQL + """,
+known AS (
+  SELECT DISTINCT forecast_id, run_id, issued_at, predicted, station_id, dteday, hr
+  FROM forecasts JOIN clean USING (instant) WHERE predicted IS NOT NULL AND NOT isnan(predicted)
+)"""
+
+FORECAST_IN_FORCE_SQL = _KNOWN_FORECASTS + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, dteday, hr ORDER BY issued_at DESC, forecast_id DESC) AS rn
+  FROM known WHERE issued_at <= dteday + to_hours(hr)
+)
+SELECT station_id, dteday, hr, forecast_id, run_id, issued_at, predicted, cnt AS actual
+FROM ranked JOIN current_hours USING (station_id, dteday, hr) WHERE rn = 1"""
+
+FORECAST_COVERAGE_SQL = _KNOWN_FORECASTS + """,
+expected AS (
+  SELECT r.run_id, c.station_id, c.dteday, c.hr, k.run_id IS NOT NULL AS made
+  FROM model_runs r JOIN current_hours c ON c.dteday BETWEEN r.covers_from AND r.covers_to
+  LEFT JOIN (SELECT DISTINCT run_id, station_id, dteday, hr FROM known) k
+    ON k.run_id = r.run_id AND k.station_id = c.station_id AND k.dteday = c.dteday AND k.hr = c.hr
+)
+SELECT r.run_id, count(e.run_id) AS station_hours, count(*) FILTER (WHERE made) AS forecast_hours,
+       count(*) FILTER (WHERE made) / nullif(count(e.run_id), 0) AS share,
+       count(DISTINCT station_id) - count(DISTINCT station_id) FILTER (WHERE made) AS skipped_stations,
+       count(DISTINCT dteday) - count(DISTINCT dteday) FILTER (WHERE made) AS skipped_days
+FROM model_runs r LEFT JOIN expected e ON e.run_id = r.run_id GROUP BY r.run_id"""

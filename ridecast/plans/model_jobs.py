@@ -10,6 +10,7 @@ Training sets are never collected: MLlib trains on the partitioned table.
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 from collections.abc import Sequence
@@ -18,10 +19,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import abs_error, pct_error
 from ridecast.ml import kernels, learners, presets, stages, training
+from ridecast.operators import evaluation, history
 from ridecast.operators import scenarios as scen
 from ridecast.operators.splits import TEST, TRAIN, VALIDATION
+from ridecast.plans.ingest_jobs import load_current_hours
 from ridecast.plans.split_jobs import split_hours
+from ridecast.schema import STATION_HOUR_KEY
 from ridecast.session import new_output_dir
 from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import read_table, table_version
@@ -237,6 +242,65 @@ def union_train_validation(spark: SparkSession, data_dir: str,
     return fit.select(*cols).unionByName(test.select(*cols))
 
 
+# ---------------------------------------------------------------- training over time
+
+def past_demand_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a station's own past demand adds to the study features, per split.
+
+    A station-hour without past demand is fitted and scored like others: -1, which no demand
+    can be, stands for what is missing, so trees can tell it apart.
+    """
+    table, names, _ = prepared_features(spark, data_dir, "study")
+    past = history.past_demand(load_current_hours(spark, data_dir)).select(
+        *STATION_HOUR_KEY, *(F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in history.PAST_DEMAND))
+    table = materialize(table.join(past, STATION_HOUR_KEY, "left"), "past_demand_features")
+    longer = [*names, *history.PAST_DEMAND]
+    models = {"study": fitted_chain(spark, data_dir, "study", BOOSTING_SPEC, log_target=True),
+              "past_demand": training.fit_chain(table, longer, _learner(BOOSTING_SPEC), log_target=True)}
+    out = None
+    for name, model in models.items():
+        scores = evaluation.error_metrics(model.transform(table), ["split"], actual="cnt", predicted="prediction").select(
+            F.lit(name).alias("feature_set"), "split", "rows", "mae", "mape")
+        out = scores if out is None else out.unionByName(scores)
+    return out
+
+
+def quarter_backtest(hours: DataFrame, start: datetime.date, spec=BOOSTING_SPEC) -> DataFrame:
+    """Train on all station-hours before ``start`` and score the quarter that begins there.
+
+    Encodings, medians and the baseline, too, are learned from the earlier rows alone.
+    """
+    end = F.add_months(F.lit(start), 3)
+    rows = hours.filter(F.col("dteday") < end).withColumn(
+        "split", F.when(F.col("dteday") < F.lit(start), TRAIN).otherwise(TEST))
+    features, names = presets.fit_features(rows, "study", unseen="zero")
+    table = materialize(features.transform(rows).select(*KEY_COLUMNS, *names), "quarter_features")
+    model = training.fit_chain(table, names, _learner(spec), log_target=True)
+    earlier = table.filter(F.col("split") == TRAIN)
+    count, mean = earlier.agg(F.count(F.lit(1)), F.avg("cnt")).first()
+    by_hour = earlier.groupBy("hr").agg(F.avg("cnt").alias("usual"))
+    scored = model.transform(table.filter(F.col("split") == TEST)).join(by_hour, "hr", "left")
+    return scored.agg(
+        F.lit(start).alias("quarter"), F.lit(count).cast("bigint").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+        F.avg(abs_error("cnt", "prediction")).alias("mae"), F.avg(pct_error("cnt", "prediction")).alias("mape"),
+        F.avg(F.abs(F.col("cnt") - F.coalesce("usual", F.lit(mean)))).alias("baseline_mae"))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, test_year: int = 2012) -> DataFrame:
+    """The model retrained at the start of each quarter of the test year, scored on that quarter."""
+    hours = load_current_hours(spark, data_dir)
+    quarter = F.trunc("dteday", "quarter")
+    first = hours.agg(F.min("dteday")).first()[0]
+    found = hours.filter(F.year("dteday") == test_year).select(quarter.alias("quarter")).distinct().collect()
+    out = None
+    for start in sorted(row["quarter"] for row in found if row["quarter"] > first):
+        scores = materialize(quarter_backtest(hours, start), "quarter_scores")
+        out = scores if out is None else out.unionByName(scores)
+    if out is None:
+        return spark.createDataFrame([], "quarter date, train_rows bigint, test_rows bigint, mae double, mape double, baseline_mae double")
+    return out
+
+
 # ---------------------------------------------------------------- tuning
 
 # Search space of the boosting study: rounds 50-999, depth 3-9, learning

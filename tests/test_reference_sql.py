@@ -12,7 +12,7 @@ import pytest
 from helpers import assert_same_rows, duckdb_frame, sf_dir
 
 MODULES = ["ingest_jobs", "profile_jobs", "quality_jobs", "split_jobs", "forecast_jobs",
-           "model_jobs"]
+           "model_jobs", "history_jobs"]
 
 
 def _pairs():
