@@ -11,7 +11,8 @@
    best candidates first. A pair is skipped only when its two ends are already
    connected, so no component depends on which pair was tried first.
 4. Where more rows share the shortest prefix than a row has neighbours, all pairs
-   of them that are still apart are compared, in blocks of bounded size that return
+   of them that are still apart are compared, in blocks of bounded size: first their
+   sketches, and then the full sets of the rows that have a plausible partner. That returns
    at most one link per joined component.
 
 Recall: a pair of similarity 0.8 shares the shortest prefix in one tree with
@@ -36,6 +37,10 @@ from ridecast.sources.tables import table_path
 TREES, DEPTH, SHORTEST = 16, 8, 4
 NEIGHBOURS = 10
 BLOCK_SHINGLES = 1 << 19
+BLOCK_ROWS = 1 << 12
+#: The sketch's estimate has a standard error of about 0.037 at the threshold. Pairs more than
+#: three of those below it are not worth an exact comparison.
+SKETCH_MARGIN = 0.12
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURES = "id bigint, n_shingles bigint, digest binary, labels binary, sketch binary"
@@ -87,28 +92,31 @@ _EQUAL_HALVES = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], np
 def _neighbours(least_similarity: float):
     """Candidate pairs among near rows of each sorted order.
 
-    The sketch's estimate has a standard error of about 0.037 at the threshold;
-    pairs more than three of those below it are not worth an exact comparison.
+    A task's first and last rows follow without a partner, for comparison with those of
+    the tasks beside it.
     """
-    least = least_similarity - 0.12
+    least = least_similarity - SKETCH_MARGIN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept, total = None, 0
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
             tree = batch.column(0).to_numpy()
-            label = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(n, -1)[:, 0]
+            label = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(n, -1)
             node = batch.column(2).to_numpy()
             sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(n, -1)
+            if total < NEIGHBOURS:
+                yield _border(*(x[:NEIGHBOURS - total] for x in (tree, label, node, sketch)))
+            total += n
             new = 0
             if kept:
                 new = len(kept[0])
                 tree, label, node, sketch = (np.concatenate(x) for x in zip(kept, (tree, label, node, sketch)))
             found = []
             for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-                at = np.flatnonzero((tree[step:] == tree[:-step]) & (label[step:] == label[:-step])
+                at = np.flatnonzero((tree[step:] == tree[:-step]) & (label[step:, 0] == label[:-step, 0])
                                     & (node[step:] != node[:-step]))
                 at = at[at + step >= new]
                 equal = _EQUAL_HALVES[sketch[at] ^ sketch[at + step]].sum(axis=1) / (TREES * DEPTH)
@@ -119,10 +127,24 @@ def _neighbours(least_similarity: float):
             kept = tuple(x[-NEIGHBOURS:] for x in (tree, label, node, sketch))
             if found:
                 a, b, alike = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike)], ["a", "b", "alike"])
+                none = [pa.nulls(len(a), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike), *none], CANDIDATES)
+        if total > NEIGHBOURS:
+            yield _border(*(x[-min(NEIGHBOURS, total - NEIGHBOURS):] for x in kept))
     return run
 
 
+CANDIDATES = ["a", "b", "alike", "tree", "label", "sketch"]
+
+
+def _border(tree: np.ndarray, label: np.ndarray, node: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
+    """Rows of a sorted order by themselves."""
+    n = len(node)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(node), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()), pa.array(tree),
+         pa.array([x.tobytes() for x in label], pa.binary()), pa.array([x.tobytes() for x in sketch], pa.binary())], CANDIDATES)
+
+
 def shingle_set(text: str | None, width: int) -> set:
     """The distinct shingles of one text; one of all words if there are fewer than ``width``."""
     words = (text or "").encode().lower().split()
@@ -197,38 +219,78 @@ def _compare_blocks(percent: int):
     return run
 
 
+def _plausible(least_similarity: float):
+    """Rows of two blocks that have a partner in another component with a similar sketch.
+
+    A pair counts only in the first tree in which its rows share the shortest prefix.
+    """
+    most_apart = TREES * DEPTH * (1 - 1 / 16) * (1 - least_similarity + SKETCH_MARGIN)
+    quarter = np.uint64(0x1111111111111111)
+
+    def run(group: pa.Table) -> pa.Table:
+        outer = group.column("outer").to_numpy()
+        tree, node, component = (group.column(c).to_numpy() for c in ("tree", "node", "component"))
+        sketch, labels = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint64).reshape(len(node), -1)
+                          for c in ("sketch", "labels"))
+        earlier = labels.reshape(len(node), TREES, -1)[:, :tree[0], 0]
+        inner, found = np.flatnonzero(~outer), np.zeros(len(node), bool)
+        for i in np.flatnonzero(outer):
+            at = inner[component[inner] != component[i]]
+            differ = sketch[at] ^ sketch[i]
+            differ |= differ >> np.uint64(2)
+            differ |= differ >> np.uint64(1)
+            at = at[np.bitwise_count(differ & quarter).sum(axis=1) <= most_apart]
+            at = at[~(earlier[at] == earlier[i]).any(axis=1)]
+            found[at] = True
+            found[i] |= len(at) > 0
+        return group.filter(pa.array(found)).select(["tree", "prefix", "node"])
+    return run
+
+
+def _in_blocks(members: DataFrame, size: str, block: int) -> DataFrame:
+    """Deal each region's rows into pairs of blocks in which every row meets those of other components.
+
+    Rows of the region's largest component stand only in inner blocks; all others stand in
+    outer ones as well. ``size`` is the column of which a block holds about ``block``.
+    """
+    region = ["tree", "prefix"]
+    parts = members.groupBy(*region, "component").agg(F.count("*").alias("rows"), F.sum(size).alias("n"))
+    largest = F.max(F.struct("rows", "component", "n"))
+    plan = parts.groupBy(region).agg(largest["component"].alias("largest"), F.sum("n").alias("n"), largest["n"].alias("of_largest")).select(
+        *region, "largest", F.ceil(F.col("n") / block).cast("int").alias("inner_blocks"),
+        F.ceil((F.col("n") - F.col("of_largest")) / block).cast("int").alias("outer_blocks")).where("outer_blocks > 0")
+    placed, number, own = members.join(plan, region), F.xxhash64("node"), members.columns
+    numbers = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    inner = placed.select(*own, F.lit(False).alias("outer"), F.pmod(number, "inner_blocks").cast("int").alias("x"),
+                          numbers("outer_blocks").alias("y"))
+    outer = placed.where("component <> largest").select(*own, F.lit(True).alias("outer"), numbers("inner_blocks").alias("x"),
+                                                        F.pmod(number, "outer_blocks").cast("int").alias("y"))
+    return inner.union(outer)
+
+
 def _crowded_links(heads: DataFrame, groups: DataFrame, own: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between components among all rows that share a shortest prefix with more than ``NEIGHBOURS`` others.
 
     Every row outside a region's largest component is compared with all rows of the
-    region. That work grows with the square of a region's size only where its texts
-    are alike but not linked.
+    region, by sketches. Full sets are read only for rows with a plausible partner. That work
+    grows with the square of a region's size only where its texts are alike but not linked.
     """
-    size = 2 * DEPTH
+    size, region = 2 * DEPTH, ["tree", "prefix"]
     placed = (heads.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "labels",
-                      F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-              .withColumn("prefix", F.expr(f"substring(labels, tree * {size} + 1, {2 * SHORTEST})")).drop("labels"))
-    region = ["tree", "prefix"]
+              .select(F.col("id").alias("node"), F.coalesce("component", "id").alias("component"), "n_shingles",
+                      F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "labels", "sketch")
+              .withColumn("prefix", F.expr(f"substring(labels, tree * {size} + 1, {2 * SHORTEST})")))
     crowded = (placed.groupBy(region).agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
                .where((F.col("rows") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select(region))
-    members = materialize(placed.join(crowded, region), "crowded-regions")
-    parts = members.groupBy(*region, "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("n"))
-    largest = F.max(F.struct("rows", "component", "n"))
-    plan = parts.groupBy(region).agg(largest["component"].alias("largest"), F.sum("n").alias("n"), largest["n"].alias("of_largest")).select(
-        *region, "largest", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("inner_blocks"),
-        F.ceil((F.col("n") - F.col("of_largest")) / BLOCK_SHINGLES).cast("int").alias("outer_blocks"))
-    members = members.join(plan, region)
-    number = F.xxhash64("id")
-    numbers = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    inner = members.select(*region, "id", "component", F.lit(False).alias("outer"),
-                           F.pmod(number, "inner_blocks").cast("int").alias("x"), numbers("outer_blocks").alias("y"))
-    outer = members.where("component <> largest").select(
-        *region, "id", "component", F.lit(True).alias("outer"),
-        numbers("inner_blocks").alias("x"), F.pmod(number, "outer_blocks").cast("int").alias("y"))
-    texts = own.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
+    members = placed.join(materialize(crowded, "crowded-regions"), region).withColumn("one", F.lit(1))
+    plausible = (_in_blocks(members, "one", BLOCK_ROWS).groupBy(*region, "x", "y")
+                 .applyInArrow(_plausible(percent / 100), "tree int, prefix binary, node bigint").distinct())
+    members = materialize(members.drop("labels", "sketch", "one").join(materialize(plausible, "plausible-rows"), [*region, "node"]),
+                          "crowded-rows")
+    texts = (own.withColumnRenamed("id", "node").join(members.select("node").distinct(), "node", "left_semi")
+             .dropDuplicates(["node", "text"]))
     sets = texts.mapInArrow(_shingles(width), "node bigint, shingles binary")
-    return (inner.union(outer).withColumnRenamed("id", "node").join(sets, "node")
+    return (_in_blocks(members, "n_shingles", BLOCK_SHINGLES).join(sets, "node")
             .groupBy(*region, "x", "y").applyInArrow(_compare_blocks(percent), "a bigint, b bigint"))
 
 
@@ -259,10 +321,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "id", "labels", "sketch").select(
         "tree", F.expr(f"substring(labels, tree * {size} + 1, {size})").alias("label"), "id", "sketch")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near, schema = _neighbours(percent / 100), "a bigint, b bigint, alike double, tree int, label binary, sketch binary"
+    found = cut_lineage(orders.repartitionByRange(tasks, "tree", "label").sortWithinPartitions("tree", "label", "id")
+                        .mapInArrow(near, schema))
+    borders = found.where("b is null").select("tree", "label", F.col("a").alias("id"), "sketch")  # a few rows of each task
     pairs = cut_lineage(
-        orders.repartitionByRange(tasks, "tree", "label").sortWithinPartitions("tree", "label", "id")
-        .mapInArrow(_neighbours(percent / 100), "a bigint, b bigint, alike double")
-        .groupBy("a", "b").agg(F.max("alike").alias("alike")))
+        found.union(borders.coalesce(1).sortWithinPartitions("tree", "label", "id").mapInArrow(near, schema))
+        .where("b is not null").groupBy("a", "b").agg(F.max("alike").alias("alike")))
     groups = _connect(pairs, own, shingle_words, percent)
     more = cut_lineage(_crowded_links(heads, groups, own, shingle_words, percent))
     if not more.isEmpty():

@@ -197,3 +197,23 @@ def test_languages_on_held_out_texts(spark, odd):
     none = identify_languages(odd.select("text", "source"), host=F.col("source")).where("text is null").first()
     assert none.identified.language is None
     assert identify_languages(odd.limit(0)).columns == [*odd.columns, "identified"]
+
+
+def test_near_duplicates_do_not_depend_on_the_number_of_partitions(spark):
+    """Pairs barely above the threshold, with fewer and with far more partitions than rows."""
+    rnd = random.Random(12)
+    rows = []
+    for i in range(60):
+        words = [f"v{rnd.randrange(10**6)}" for _ in range(80)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:66]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = {i: shingle_set(text, 5) for i, text in rows}
+    expected, before = _components(sets), spark.conf.get("spark.sql.shuffle.partitions")
+    assert len(set(expected.values())) == 60
+    try:
+        for partitions in (before, "400"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+            assert got == expected, partitions
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
