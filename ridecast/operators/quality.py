@@ -3,19 +3,24 @@
 Every statistic over k columns is computed in ONE aggregation pass that
 returns one row (partial aggregates per partition, a single tiny final
 merge), then reshaped to one row per column with ``stack``. No operator
-here explodes the fact rows except :func:`category_counts`, whose per-value
-counts are combined map-side before the shuffle.
+here explodes the fact rows except :func:`category_counts` and
+:func:`exact_quantiles`, whose per-value counts are combined map-side before
+the shuffle.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Sequence
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.functions.columns import sample_skewness
+from ridecast.sources.sinks import materialize
 
 
 def _stack(df: DataFrame, names: Sequence[str], fields: Sequence[str],
@@ -79,25 +84,62 @@ def numeric_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _stack(wide, columns, ["mean"])
 
 
-def describe(df: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation), max.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column by linear interpolation between closest ranks; None without values.
 
-    Exact quartiles use ``percentile``, whose buffer grows with the number of
-    DISTINCT values of a column (not rows), which stays small for measured
-    and coded columns. See :func:`approx_quantiles` for unbounded domains.
+    Every distinct value is counted once, and the counts are sorted over all tasks. A range of
+    them knows how many values lie before it, so each rank is found in one range and no task
+    holds all distinct values of a column. Only the values at the wanted ranks are fetched.
     """
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    counts = (df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column, value)").filter("value IS NOT NULL")
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranges = materialize(counts.orderBy("column", "value")
+                         .withColumn("part", F.shiftright(F.monotonically_increasing_id(), 33)), "value_counts")
+    sizes = ranges.groupBy("column", "part").agg(F.sum("n").alias("rows")).collect()  # one number for each column and task
+    total = {c: sum(r["rows"] for r in sizes if r["column"] == c) for c in columns}
+    wanted, found = {}, {}
+    for c in columns:
+        at = [p * (total[c] - 1) for p in probabilities] if total[c] else []
+        ranks = sorted({r for x in at for r in (math.floor(x), math.ceil(x))})
+        before = 0
+        for row in sorted((r for r in sizes if r["column"] == c), key=lambda r: r["part"]):
+            inside = [r - before for r in ranks if before <= r < before + row["rows"]]
+            if inside:
+                wanted[c, row["part"]] = before, inside
+            before += row["rows"]
+    if wanted:
+        up_to = F.sum("n").over(Window.partitionBy("column", "part").orderBy("value")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        chosen = functools.reduce(or_, ((F.col("column") == c) & (F.col("part") == part) for c, part in wanted))
+        running = ranges.filter(chosen).withColumn("up_to", up_to)
+        hits = functools.reduce(or_, ((F.col("column") == c) & (F.col("part") == part) & (F.col("up_to") > r) & (F.col("up_to") - F.col("n") <= r)
+                                      for (c, part), (_, inside) in wanted.items() for r in inside))
+        for row in running.filter(hits).collect():
+            before, inside = wanted[row["column"], row["part"]]
+            for r in inside:
+                if row["up_to"] - row["n"] <= r < row["up_to"]:
+                    found[row["column"], before + r] = row["value"]
+
+    def between(c: str, x: float) -> float:
+        low, high = found[c, math.floor(x)], found[c, math.ceil(x)]
+        return low if low == high else low + (x - math.floor(x)) * (high - low)
+    return {c: [between(c, p * (total[c] - 1)) if total[c] else None for p in probabilities] for c in columns}
+
+
+def describe(df: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
+    """count, mean, sample std, min, quartiles (linear interpolation), max."""
+    quartiles = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [
             F.count(x).alias(f"count__{c}"),
             F.bround(F.avg(x), digits).alias(f"mean__{c}"),
             F.bround(F.stddev_samp(x), digits).alias(f"std__{c}"),
             F.bround(F.min(x), digits).alias(f"min__{c}"),
-            F.bround(q[0], digits).alias(f"q25__{c}"),
-            F.bround(q[1], digits).alias(f"q50__{c}"),
-            F.bround(q[2], digits).alias(f"q75__{c}"),
+            *(F.bround(F.lit(q).cast("double"), digits).alias(f"{name}__{c}")
+              for name, q in zip(("q25", "q50", "q75"), quartiles[c])),
             F.bround(F.max(x), digits).alias(f"max__{c}"),
         ]
     wide = df.agg(*aggs)
@@ -107,22 +149,19 @@ def describe(df: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFram
 def box_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, Tukey whiskers (1.5 IQR) and count of points outside them.
 
-    Two passes: quartiles first (one row, fetched as literals), then the
-    whiskers and outside counts as conditional min/max/count in one pass.
+    Quartiles come first, as literals; then the whiskers and outside counts as conditional
+    min/max/count in one pass.
     """
-    quart = df.agg(*[
-        F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        .alias(c) for c in columns]).first()
+    quartiles = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        qs = quart[c]
-        if qs is None:
+        q1, med, q3 = quartiles[c]
+        if q1 is None:
             aggs += [F.lit(None).cast("double").alias(f"{k}__{c}")
                      for k in ("q1", "median", "q3", "lower_whisker", "upper_whisker")]
             aggs.append(F.lit(0).cast("long").alias(f"outside__{c}"))
             continue
-        q1, med, q3 = qs
         iqr = q3 - q1
         lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
         aggs += [

@@ -1,5 +1,5 @@
-"""Model invariants on the smallest data set: learners beat a naive baseline,
-saved chains reload to identical predictions, scenario scores stay in range."""
+"""Model invariants on the smallest data set: learners beat a naive baseline
+and saved chains reload to identical predictions."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,12 +43,6 @@ def test_leaf_limited_boosting_beats_train_mean(spark, data):
     assert rows["validation"].mae < _train_mean_mae(spark, data)
 
 
-def _old(spark, data):
-    rows = {r.split: r for r in model_jobs.kernel_regression(spark, data, n_components=50).collect()}
-    assert set(rows) == {"train", "validation"}
-    assert rows["validation"].mae < _train_mean_mae(spark, data)
-
-
 def test_saved_chain_reloads_to_same_predictions(spark, data):
     out = model_jobs.model_save_reload(spark, data).collect()
     test_rows = model_jobs.split_table(spark, data).filter(F.col("split") == "test").count()

@@ -262,3 +262,12 @@ def test_pattern_and_exploded_correlations_agree(spark):
             assert fast[key] is None, key
         else:
             assert fast[key] == pytest.approx(v, rel=1e-9, abs=1e-12), key
+
+
+def test_quantiles_of_many_distinct_values_and_of_none(spark):
+    import numpy as np
+    values = np.random.default_rng(1).normal(size=5000).round(3).tolist() + [0.5] * 3000
+    df = spark.createDataFrame([(v, None, 1) for v in values], "x double, none double, one int").repartition(7)
+    got = quality.exact_quantiles(df, ["x", "none", "one"], (0.0, 0.25, 0.333, 0.9, 1.0))
+    assert got["x"] == pytest.approx(np.quantile(values, (0.0, 0.25, 0.333, 0.9, 1.0)).tolist(), abs=1e-12)
+    assert got["none"] == [None] * 5 and got["one"] == [1.0] * 5
