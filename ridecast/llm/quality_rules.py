@@ -290,7 +290,8 @@ def judge_quality(docs: DataFrame, language: Column | None = None, width: float
         "base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")))
     scored = materialize(measured.join(perplexities(own), ["language", "text_key"], "left"), "measured-texts")
     inside = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    return (scored.join(band(scored.where("not base_failed"), width), "language", "left")
+    bands = materialize(band(scored.where("not base_failed"), width), "perplexity-bands")
+    return (scored.join(bands, "language", "left")
             .select(F.col("id").alias(id_col), *MEASURES, "base_failed",
                     (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
                     "language", "perplexity", "lowest", "highest"))
