@@ -13,6 +13,9 @@ Texts are compared as sequences of words (A-Z lower-cased) by edit distance:
 4. An item is reported where its exact edit distance to a part of the document
    is small enough.
 
+Items shorter than a walk are cut into one piece more than they may have edits. One
+piece then stands unchanged in every leak, so looking up all pieces finds all of them.
+
 Of 3,000 random items of 12 to 60 words with an edit in every fifth word, all
 but two were found.
 """
@@ -27,14 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm.graph import use_small_batches
-from ridecast.llm.words import split_words, text_slices
+from ridecast.llm.words import run_hashes, split_words, text_slices
 from ridecast.sources.tables import table_path
 
 WALKS, STEPS, SAMPLED = 4, 12, 5
 RUN = 3
-LEAST_WORDS = 8
+LEAST_WORDS = 5
 BROADCAST_CHARS = 20_000_000
 _FILTER_BITS = 20
+_PLACES = 1 << 12
 
 _random = np.random.default_rng(5)
 _MOVE = _random.integers(1, 1 << 63, (WALKS, STEPS), dtype=np.uint64) | np.uint64(1)
@@ -70,6 +74,14 @@ def _walk(words: np.ndarray, end: np.ndarray, walk: int, seen: list[np.ndarray]
     return start, key
 
 
+def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place in ``wanted`` and one of the same value in the sorted ``keys``."""
+    low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+    n = high - low
+    at = np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
+    return np.repeat(np.arange(len(wanted)), n), at
+
+
 class ItemIndex:
     """Keys of a set of items that is small enough to be sent to all tasks."""
 
@@ -93,11 +105,15 @@ class ItemIndex:
         ends = np.repeat(np.cumsum(sizes), sizes)
         item = np.repeat(np.arange(len(sizes)), sizes)
         offset = np.arange(len(words)) - (ends - np.repeat(sizes, sizes))
-        self.words = np.concatenate((words, np.zeros(RUN, np.uint64)))
+        self.words = np.concatenate((words, np.zeros(STEPS, np.uint64)))
+        self.first = np.cumsum(sizes) - sizes
+        self.pieces = self._pieces()
         self.seen, self.keys, self.item, self.offset, self.place = [], [], [], [], []
         for walk in range(WALKS):
             partial: list[np.ndarray] = []
             start, key = _walk(words, ends, walk, None, partial)
+            long = sizes[item[start]] >= STEPS
+            start, key = start[long], key[long]
             tables = []
             for short in partial:
                 table = np.zeros(1 << _FILTER_BITS, bool)
@@ -110,6 +126,38 @@ class ItemIndex:
             self.offset.append(offset[start[order]])
             self.place.append(start[order])
 
+    def _pieces(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sorted hashes, items and offsets of the short items' pieces, by words in a piece."""
+        found: dict[int, list[tuple[int, int, int]]] = {}
+        for item, size in enumerate(self.sizes):
+            if size < STEPS:
+                cuts = np.linspace(0, size, min(self.allowed[item] + 1, size) + 1).astype(int).tolist()
+                for begin, end in zip(cuts, cuts[1:]):
+                    words = self.words[self.first[item] + begin:self.first[item] + end]
+                    found.setdefault(end - begin, []).append((int(run_hashes(words, end - begin)[0]), item, begin))
+        for rows in found.values():
+            rows.sort()
+        return {length: (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows]),
+                         np.array([r[2] for r in rows])) for length, rows in found.items()}
+
+    def _short_places(self, words: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Text, item and begin of the places that hold a piece and enough other words of a short item."""
+        sizes, allowed = np.array(self.sizes), np.array(self.allowed)
+        for length, (keys, items, offsets) in self.pieces.items():
+            hashes, shift = run_hashes(words, length), int(allowed[items].max())
+            for low in range(0, len(hashes), _PLACES):
+                start, at = _matches(keys, hashes[low:low + _PLACES])
+                start, item = start + low, items[at]
+                text = np.searchsorted(rows, start, side="right") - 1
+                begin, common = start - offsets[at], np.zeros(len(start), np.int64)
+                for i in range(STEPS - 1):
+                    word, present = self.words[self.first[item] + i], np.zeros(len(start), bool)
+                    for j in range(-shift, STEPS - 1 + shift):
+                        present |= words[np.clip(begin + j, 0, len(words) - 1)] == word
+                    common += present & (i < sizes[item])
+                good = (common >= sizes[item] - allowed[item]) & (start + length <= rows[text + 1])
+                yield np.stack([text[good], item[good], begin[good]], axis=1)
+
     def _distance(self, item: int, words: list[int]) -> tuple[int, int]:
         """Least edit distance of an item to any part of ``words``, and where that part ends."""
         masks, size = self.masks[item], self.sizes[item]
@@ -133,14 +181,11 @@ class ItemIndex:
         if not self.ids or not len(words.hashes):
             return
         ends = np.repeat(words.rows[1:], np.diff(words.rows))
-        found = []
+        found = list(self._short_places(words.hashes, words.rows))
         for walk in range(WALKS):
             start, key = _walk(words.hashes, ends, walk, self.seen[walk])
-            keys = self.keys[walk]
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            n = high - low
-            which = np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-            start = np.repeat(start, n)
+            place, which = _matches(self.keys[walk], key)
+            start = start[place]
             for step in range(1, RUN):
                 same = (words.hashes[np.minimum(start + step, len(words.hashes) - 1)]
                         == self.words[self.place[walk][which] + step])
@@ -180,8 +225,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     Returns ``id_col``, ``item_id_col``, ``edits`` (word insertions, deletions and
     replacements at the best place; at most ``edits_per_word`` times the item's
     words) and ``end_word`` (number of the word after that place). Null and empty
-    texts contain nothing. Items under eight words say too little to tell a leak
-    and are left out. Repeated documents and items give a row each. Other columns
+    texts contain nothing. Items under ``LEAST_WORDS`` words are everyday phrases, which
+    tell no leak, and are left out. Repeated documents and items give a row each. Other columns
     are not read.
     """
     use_small_batches(docs.sparkSession)

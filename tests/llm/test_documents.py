@@ -146,6 +146,40 @@ def test_leaks_are_found_with_edits_and_clean_texts_kept(spark, odd):
     assert without_leaks(odd, items).count() == 6
 
 
+def _least_edits(item, words):
+    """Least edit distance of an item to any part of a text, by the textbook table."""
+    row = [0] * (len(words) + 1)
+    for i, mine in enumerate(item):
+        new = [i + 1]
+        for j, word in enumerate(words):
+            new.append(min(row[j] + (mine != word), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_short_items_are_found_wherever_they_are_near_enough(spark):
+    rnd = random.Random(4)
+    words = ["w%d" % i for i in range(4)]
+    items = [rnd.choices(words, k=rnd.randint(3, 11)) for _ in range(60)]
+    texts = [rnd.choices(words, k=rnd.randint(0, 60)) for _ in range(80)] + [["x"] + items[0] + ["y"] * 9]
+    expected = {(d, i, _least_edits(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if len(item) >= 5 and _least_edits(item, text) <= len(item) // 5}
+    got = benchmark_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"),
+                          spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in got.collect()} == expected and len(expected) > 100
+
+
+def test_leak_at_the_end_of_a_very_long_text(spark):
+    rnd = random.Random(6)
+    filler = " ".join(rnd.choices(["w%d" % i for i in range(500)], k=600_000))
+    items = spark.createDataFrame([(1, "one two three four five six seven"), (2, " ".join("q%d" % i for i in range(20)))],
+                                  "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"{filler} one two three four five six seven " + " ".join("q%d" % i for i in range(20)))],
+                                 "doc_id bigint, text string")
+    assert {tuple(r)[:3] for r in benchmark_leaks(docs, items).collect()} == {(1, 1, 0), (1, 2, 0)}
+    assert benchmark_leaks(docs.limit(0), items).count() == 0
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(docs, odd):
     rows = shard_documents(docs.where("doc_id not in (87, 88)"), shards=4).collect()
     texts = {i: (t or "").encode() for i, t in enumerate(_texts())}
