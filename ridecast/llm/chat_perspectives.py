@@ -6,9 +6,10 @@ others are named users. All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
@@ -20,6 +21,25 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _segments(turns: DataFrame) -> DataFrame:
+    """Adds ``segment``: how many times ``SEGMENT_TURNS`` turns of its dialogue stand before a turn.
+
+    Turns are sorted over all tasks and numbered within each task's range, so a dialogue
+    of any length is spread over as many tasks as it needs.
+    """
+    order = ["turn", "speaker", "said"]
+    placed = materialize(turns.repartitionByRange("conversation", "alone", *order)
+                         .withColumn("block", F.spark_partition_id()), "turns")
+    earlier = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # A range can only begin inside one dialogue, so there is at most one such row for each range.
+    begun = (placed.where("alone is null").groupBy("conversation", "block").count()
+             .select("conversation", "block", F.sum("count").over(earlier).alias("before")).where("before > 0"))
+    number = F.row_number().over(Window.partitionBy("conversation", "alone", "block").orderBy(*order))
+    segment = F.floor((number - 1 + F.coalesce("before", F.lit(0))) / SEGMENT_TURNS)
+    return (placed.join(F.broadcast(begun), ["conversation", "block"], "left")
+            .withColumn("segment", F.when(F.col("alone").isNull(), segment).otherwise(0)).drop("block", "before"))
+
+
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text", narrator: str = "system") -> DataFrame:
     """A row per dialogue and participant.
@@ -33,8 +53,8 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     count once. Turns without a speaker are shown as a user's and have no perspective; a
     dialogue in which nobody else speaks gives one row with a null speaker. A null text is
     an empty one. A turn without a conversation or number is a dialogue of its own.
-    Dialogues longer than ``SEGMENT_TURNS`` turns are rendered in segments by turn number,
-    so none grows without bound. Other columns are not read.
+    A dialogue of more than ``SEGMENT_TURNS`` turns is rendered in segments of that many,
+    so that no row grows without bound; all others are whole. Other columns are not read.
     """
     own = turns.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).cast("bigint").alias("turn"),
                        F.trim(F.col(speaker_col).cast("string")).alias("speaker"),
@@ -42,8 +62,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     own = own.withColumn("speaker", F.when(F.col("speaker") != "", F.col("speaker")))
     alone = F.when(F.col("conversation").isNull() | F.col("turn").isNull(),
                    F.xxhash64("conversation", "turn", "speaker", "said"))
-    dialogues = (own.withColumn("segment", F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(0)))
-                 .withColumn("alone", alone).groupBy("conversation", "segment", "alone")
+    dialogues = (_segments(own.withColumn("alone", alone)).groupBy("conversation", "segment", "alone")
                  .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
     speakers = F.array_sort(F.array_distinct(F.filter(
         F.transform("turns", lambda t: t["speaker"]), lambda s: s.isNotNull() & (s != narrator))))

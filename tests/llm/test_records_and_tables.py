@@ -102,6 +102,22 @@ def test_perspectives(spark):
     assert len(got) == 5
 
 
+def test_only_long_dialogues_are_cut(spark):
+    # Dialogues made up for the test: sparse turn numbers, and one turn number for many turns.
+    rows = [(1, 250 + i, "ab"[i % 2], f"t{i}") for i in range(12)] + [(2, i * 10**9, "ab"[i % 2], f"t{i}") for i in range(256)]
+    rows += [(3, i // 300, "ab"[i % 2], f"t{i}") for i in range(1000)] + [(4, 0, "a", "x " * 500_000), (4, 1, "b", None)]
+    got = rotate_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    sizes = {(r.conv_id, r.segment, r.speaker): r.n_turns for r in got.collect()}
+    assert {k: n for k, n in sizes.items() if k[0] != 3} == {
+        (1, 0, "a"): 12, (1, 0, "b"): 12, (2, 0, "a"): 256, (2, 0, "b"): 256, (4, 0, "a"): 2, (4, 0, "b"): 2}
+    assert {k[1]: n for k, n in sizes.items() if k[0] == 3} == {0: 256, 1: 256, 2: 256, 3: 232}
+    shown = [r.text for r in got.where("conv_id = 3").dropDuplicates(["segment"]).orderBy("segment").collect()]
+    said = [part.split("\n")[1] for text in shown for part in text.split("<|im_end|>\n")[:-1]]
+    assert said == [r[3] for r in sorted(r for r in rows if r[0] == 3)]
+    empty = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert rotate_perspectives(empty).count() == 0
+
+
 def test_text_in_pieces_has_the_ids_of_the_whole(monkeypatch):
     monkeypatch.setattr(token_records, "_CACHED_PIECES", 50)
     encoder, draw = Encoder(TOKENIZER), random.Random(5)
