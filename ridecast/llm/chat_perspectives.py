@@ -25,19 +25,20 @@ def _segments(turns: DataFrame) -> DataFrame:
     """Adds ``segment``: how many times ``SEGMENT_TURNS`` turns of its dialogue stand before a turn.
 
     Turns are sorted over all tasks and numbered within each task's range, so a dialogue
-    of any length is spread over as many tasks as it needs.
+    of any length is spread over as many tasks as it needs. Repeats have one number.
     """
     order = ["turn", "speaker", "said"]
+    in_range = Window.partitionBy("conversation", "alone", "block").orderBy(*order)
     placed = materialize(turns.repartitionByRange("conversation", "alone", *order)
-                         .withColumn("block", F.spark_partition_id()), "turns")
+                         .withColumn("block", F.spark_partition_id())
+                         .withColumn("number", F.dense_rank().over(in_range) - 1), "turns")
     earlier = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # A range can only begin inside one dialogue, so there is at most one such row for each range.
-    begun = (placed.where("alone is null").groupBy("conversation", "block").count()
-             .select("conversation", "block", F.sum("count").over(earlier).alias("before")).where("before > 0"))
-    number = F.row_number().over(Window.partitionBy("conversation", "alone", "block").orderBy(*order))
-    segment = F.floor((number - 1 + F.coalesce("before", F.lit(0))) / SEGMENT_TURNS)
+    begun = (placed.where("alone is null").groupBy("conversation", "block").agg((F.max("number") + 1).alias("turns"))
+             .select("conversation", "block", F.sum("turns").over(earlier).alias("before")).where("before > 0"))
+    segment = F.floor((F.col("number") + F.coalesce("before", F.lit(0))) / SEGMENT_TURNS)
     return (placed.join(F.broadcast(begun), ["conversation", "block"], "left")
-            .withColumn("segment", F.when(F.col("alone").isNull(), segment).otherwise(0)).drop("block", "before"))
+            .withColumn("segment", F.when(F.col("alone").isNull(), segment).otherwise(0)))
 
 
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -58,12 +59,12 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     """
     own = turns.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).cast("bigint").alias("turn"),
                        F.trim(F.col(speaker_col).cast("string")).alias("speaker"),
-                       F.col(text_col).cast("string").alias("said")).distinct()
+                       F.col(text_col).cast("string").alias("said"))
     own = own.withColumn("speaker", F.when(F.col("speaker") != "", F.col("speaker")))
     alone = F.when(F.col("conversation").isNull() | F.col("turn").isNull(),
                    F.xxhash64("conversation", "turn", "speaker", "said"))
     dialogues = (_segments(own.withColumn("alone", alone)).groupBy("conversation", "segment", "alone")
-                 .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
+                 .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("turns")))
     speakers = F.array_sort(F.array_distinct(F.filter(
         F.transform("turns", lambda t: t["speaker"]), lambda s: s.isNotNull() & (s != narrator))))
     views = dialogues.select("*", F.explode_outer(speakers).alias("speaker"))
