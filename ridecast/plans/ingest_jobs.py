@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import ingest, quality
 from ridecast.session import new_output_dir
 from ridecast.sources.tables import read_feed, read_feed_csv, table_version, write_feed_csv
-from ridecast.streaming.feed_stream import FeedState
-
-LATE_ALLOWANCE_HOURS = 48
-
+from ridecast.streaming.feed_stream import LATE_ALLOWANCE_HOURS, FeedState, validated_deliveries
 
 _WRITTEN: dict[tuple, DataFrame] = {}
 
@@ -101,14 +98,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_csv(spark, path)
 
 
-def upsert_deliveries(feed: DataFrame, folder: str, delivery_id: int) -> DataFrame:
-    """Merge a delivery of the raw feed into the state kept in ``folder``; the current hours.
+def upsert_deliveries(feed: DataFrame, folder: str) -> DataFrame:
+    """Merge a delivery of the raw feed into the hours kept in ``folder``; the current hours.
 
-    Deliveries are numbered upwards. Rows that a delivery does not touch stay, and one
-    that is merged again changes nothing.
+    The delivery's rows are appended, and each station-hour's latest version holds. So rows
+    that a delivery does not touch stay, and one that is merged again changes nothing.
     """
     state = FeedState(folder)
-    state.merge_batch(feed, delivery_id)
+    validated_deliveries(feed).write.mode("append").parquet(state.path("deliveries"))
     return state.current_hours(feed.sparkSession)
 
 

@@ -40,9 +40,9 @@ def test_partial_delivery_keeps_other_hours(spark):
     data, folder = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="hours-") + "/state"
     feed = read_feed(spark, data)
     late = F.col("loaded_at") > F.lit("2012-10-01").cast("timestamp")
-    ingest_jobs.upsert_deliveries(feed.filter(~late), folder, 0)
-    ingest_jobs.upsert_deliveries(feed.filter(late), folder, 1)
-    merged = ingest_jobs.upsert_deliveries(feed.filter(late), folder, 1)
+    ingest_jobs.upsert_deliveries(feed.filter(~late), folder)
+    ingest_jobs.upsert_deliveries(feed.filter(late), folder)
+    merged = ingest_jobs.upsert_deliveries(feed.filter(late), folder)
     assert_same_rows(merged, duckdb_frame(data, ingest_jobs.HOURLY_UPSERT_SQL))
 
 
