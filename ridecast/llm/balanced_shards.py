@@ -147,9 +147,15 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write all columns of ``docs`` by shard to the new ``folder``; ``id_col`` must be unique."""
+    """Write all columns of ``docs`` by ``shard`` and ``slot`` to the new ``folder``.
+
+    ``id_col`` must be unique. Columns of ``docs`` with one of these two names are written
+    as ``own_shard`` and ``own_slot``.
+    """
     places = shard_documents(docs, shards, id_col, text_col).select(F.col(id_col).alias("placed_id"), "shard", "slot")
-    (docs.join(places, F.col(id_col) == F.col("placed_id")).drop("placed_id")
+    own = docs.select(F.col(id_col).alias("placed_id"), F.struct(*(
+        F.col(c).alias(f"own_{c}" if c in ("shard", "slot") else c) for c in docs.columns)).alias("document"))
+    (own.join(places, "placed_id").select("document.*", "shard", "slot")
      .repartition("shard", F.floor(F.col("slot") / 100_000)).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(folder))
 

@@ -180,10 +180,10 @@ def mixed_rows(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     ``id_col`` must be unique. ``options``: see :func:`mixture`.
     """
     uses = mixture(docs, id_col, **options).where("size(uses) > 0").select(F.col(id_col).alias("used_id"), "uses")
-    return (docs.join(uses, F.col(id_col) == F.col("used_id"))
-            .select(*(docs[c] for c in docs.columns), F.explode("uses").alias("use"))
+    rows = docs.select(F.col(id_col).alias("used_id"), F.struct("*").alias("document"))
+    return (rows.join(uses, "used_id").select("document", F.explode("uses").alias("use"))
             .repartition("use.shard", F.pmod("use.position", F.lit(32))).sortWithinPartitions("use.shard", "use.position")
-            .select(*docs.columns))
+            .select("document.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

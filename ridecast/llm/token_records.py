@@ -24,7 +24,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.graph import use_small_batches
@@ -189,22 +189,23 @@ def _list_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text", order: Column | None = None) -> DataFrame:
     """Write all documents' token ids to ``folder`` and return the index read back from it.
 
     ``folder`` must not exist yet; it gets ``records`` and ``index``. Each document's
-    ids end with ``end_id``; null and empty texts have only that. Documents with equal
-    ids stand in text order, those with a null id come first. The index has, besides
+    ids end with ``end_id``; null and empty texts have only that. Documents stand in the
+    order of ``order``, by default their ids; ties in text order, nulls first. The index has, besides
     the columns of ``INDEX``, ``start``: the number of ids in all earlier records. It is
     made from the files, with all checksums tested. Other columns are not written.
     ``tokenizer_path`` must be readable on every executor.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"),
+                      (F.col(id_col).cast("bigint") if order is None else order).alias("place"))
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records, index = f"{folder}/records", f"{folder}/index"
-    (own.repartitionByRange(1 + size // FILE_BYTES, "id").sortWithinPartitions("id", "text")
+    (own.repartitionByRange(1 + size // FILE_BYTES, "place").sortWithinPartitions("place", "text")
      .mapInArrow(_encode(tokenizer_path, end_id), "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", "\n").text(records))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(records)

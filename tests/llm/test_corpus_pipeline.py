@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on repeated rows and null ids."""
 
+import os
+import tempfile
 from collections import Counter
 
 import corpus_pipeline
+from ridecast.llm.balanced_shards import write_shards
 from ridecast.sources.sinks import materialize
 
 
@@ -22,3 +25,24 @@ def test_repeated_rows_and_null_ids_pass_the_stages_once(spark):
         [(7, texts[0]), (0, texts[2]), (2, texts[3]), (3, texts[1].upper() + " Yes.")])
     uses = Counter(r.text for r in stages["source mixing"](spark, single, "").collect())
     assert set(uses) == {r.text for r in single.collect()} and max(uses.values()) <= 2
+
+
+def test_all_stages_with_clashing_columns_and_without_rows(spark):
+    """The texts are made up for the test."""
+    clash = ["uses", "use", "used_id", "shard", "slot", "row_key", "text_key", "place"]
+    start = "It was said that the people of the town number %d had to wait for the train and "
+    texts = [" ".join([start % i + f"then they went to house {i} with the {w} of their friends"] + [f"{w}{i}{j}" for j in range(20)])
+             for i, w in enumerate(["books", "bikes", "maps", "bread", "lamps", "coats"])]
+    docs = spark.createDataFrame([(i, t, "en", "web", *clash) for i, t in enumerate(texts + texts[:2])],
+                                 "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in clash))
+    folder, empty = tempfile.mkdtemp(prefix="corpus-"), tempfile.mkdtemp(prefix="corpus-")
+    items = spark.createDataFrame([(1, texts[3][40:])], "item_id bigint, text string")
+    for rows, path in ((docs, folder), (docs.limit(0), empty)):
+        rows.write.parquet(path + "/documents.parquet")
+        items.write.parquet(path + "/benchmark.parquet")
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert {r.doc_id for r in found} <= {0, 1, 2, 4, 5} and len(found) >= 5
+    assert corpus_pipeline.run(spark, empty).count() == 0
+    write_shards(docs, os.path.join(folder, "shards"), shards=2)
+    back = spark.read.parquet(os.path.join(folder, "shards"))
+    assert {(r.doc_id, r.own_shard, r.own_slot, r.uses) for r in back.collect()} == {(i, "shard", "slot", "uses") for i in range(8)}
