@@ -21,24 +21,27 @@ from ridecast.session import new_output_dir
 from ridecast.sources.sinks import materialize
 from ridecast.sources.tables import table_path
 
+#: Name of the column by which stages tell rows apart; documents have no column of this name.
+KEY = "_pipeline_key"
+
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is identified, each with a ``row_key`` of its own."""
+    """Documents whose language is identified, each with a ``KEY`` of its own."""
     found = identify_languages(docs, declared=F.col("lang"), host=F.col("source"), out_col="_identified")
     return found.where("_identified.language is not null").drop("_identified").withColumn(
-        "row_key", F.monotonically_increasing_id())
+        KEY, F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, on five-word shingles at 80 percent.
 
-    It is the one with the smallest ``doc_id``. Rows are told apart by ``row_key``, so
+    It is the one with the smallest ``doc_id``. Rows are told apart by ``KEY``, so
     repeated rows leave one and rows without an id are documents like others.
     """
-    groups = near_duplicate_groups(docs, id_col="row_key", shingle_words=5, percent=80).select("row_key", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = docs.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return docs.join(kept, "row_key", "left_semi").select(*docs.columns).drop("row_key")
+    groups = near_duplicate_groups(docs, id_col=KEY, shingle_words=5, percent=80).select(KEY, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY]
+    kept = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id").agg(first.alias(KEY))
+    return docs.join(kept, KEY, "left_semi").select(*docs.columns).drop(KEY)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,13 +55,17 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Near-duplicate removal leaves no text twice, so a text's digest is its document's key,
     also where ``doc_id`` is null or repeated.
     """
-    return mixed_rows(docs.withColumn("text_key", F.sha2("text", 256)), id_col="text_key").drop("text_key")
+    return mixed_rows(docs.withColumn(KEY, F.sha2("text", 256)), id_col=KEY).drop(KEY)
 
 
 def as_token_records(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents as binary records; the index of the files."""
+    """Token ids of all documents as binary records; the index of the files.
+
+    The records stand in random order, so that each file holds the mixture.
+    """
     index = write_token_records(docs, new_output_dir(spark, "token-records"),
-                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                order=F.xxhash64("text", F.monotonically_increasing_id()))
     return index.withColumnRenamed("id", "doc_id").drop("first")
 
 
