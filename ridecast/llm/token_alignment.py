@@ -111,7 +111,7 @@ class Pair:
         self.a = Side([bytes(letters.get(c, 63) for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)])
         self.b = Side(self.pieces.tokens)
         #: Byte-level vocabularies with every byte lose nothing unless they change the text first.
-        self.exact = self.encoder.in_pieces and letters.keys() <= set(vocabulary.values())
+        self.exact = self.encoder.in_runs and letters.keys() <= set(vocabulary.values())
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of both sides, or None if either doesn't give back the text."""

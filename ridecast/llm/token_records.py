@@ -18,6 +18,7 @@ import functools
 import os
 import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -33,25 +34,28 @@ from ridecast.sources.tables import table_path
 
 FILE_BYTES = 32 << 20
 _HEAD, _NAME = struct.Struct("<QI"), struct.Struct("<qBB")
-_CACHED_PIECES = 250_000
-_CUT = re.compile(r" (?=\S)")
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-_RUN_END = re.compile(r"(?<=\S)(?=\n\S)|(?<=[^\W_])(?=[.,;:!?](?:\Z|\n\S))")
-_SPACE = re.compile(r"\s")
+_CACHED_RUNS = 250_000
+#: White space as tokenizers see it; Python's ``\s`` has four control characters more.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Words, closings such as 's, marks and white space. Byte-level vocabularies never join two of these.
+_RUNS = re.compile(rf" ?[^\W_]+|'[^\W_]+| ?(?:[^\w{_SPACE}]|_)+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level vocabularies write these bytes, in ascending order, as the characters from 256 on.
+_LEVEL = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _SHOWN)}
 
 
 class Encoder:
     """Token ids of texts as bytes, by a ``tokenizers`` file.
 
-    Byte-level vocabularies with the usual split pattern never join a space that is
-    followed by other text with what stands before it. For them a text is encoded in
-    such pieces, and a piece that was met before is looked up. All new pieces of a text
-    are encoded in one call. When the table of pieces is full it becomes the older one,
-    from which those that are met again move on. Other vocabularies encode whole texts.
+    For byte-level vocabularies with the usual split pattern a text is encoded in runs
+    that they never join, and a run that was met before is looked up. When the table of
+    runs is full it becomes the older one, from which those that are met again move on.
+    Other vocabularies encode whole texts, and so do texts with characters that are newer
+    than Python's tables, as these may be letters.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -59,61 +63,42 @@ class Encoder:
         self.older: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
-        split = self.tokenizer.pre_tokenizer
-        self.in_pieces = (self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel)
-                          and split.use_regex and not split.add_prefix_space)
-        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
-        # Byte-level vocabularies write a space as \u0120 and a line break as \u010a.
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.opens_piece[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self.in_runs = (self.tokenizer.normalizer is None and isinstance(self.model, models.BPE)
+                        and isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+                        and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values()))
 
     def whole(self, text: str) -> bytes:
-        return self.ids(text).tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.in_pieces:
+        if not self.in_runs:
             return self.whole(text)
-        first, *pieces = _CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        if len(self.known) >= _CACHED_PIECES:
+        runs = _RUNS.findall(text)
+        if len(self.known) >= _CACHED_RUNS:
             self.known, self.older = {}, self.known
-        if new := set(pieces).difference(self.known):
-            self._learn(new)
-        return self.whole(first) + b"".join(map(self.known.__getitem__, pieces))
-
-    def _learn(self, new: set[str]) -> None:
-        """Look up or encode pieces; line breaks and closing marks part them into runs with ids of their own."""
-        parted, runs = {}, set()
-        for piece in new:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
-                continue
-            head, *rest = _RUN_END.split(piece)
-            runs.add(head)
-            if rest:
-                parted[piece] = head, rest
-                runs.update(run for run in rest if run[0] == "\n")
-        runs = runs.difference(self.known)
-        self.known.update((run, self.older[run]) for run in runs if run in self.older)
-        self._encode_runs([run for run in runs if run not in self.known])
-        for piece, (head, rest) in parted.items():
-            self.known[piece] = self.known[head] + b"".join(
-                self.known[run] if run[0] == "\n" else self.marks[run] for run in rest)
-
-    def _encode_runs(self, runs: list[str]) -> None:
-        """Encode runs as one text, cut again where a token opens with a space or line break."""
-        plain = [run for run in runs if not _SPACE.search(run, 1)]
-        ids = self.ids("".join([run if run[0] == "\n" else " " + run for run in plain]))
-        cuts = (np.flatnonzero(self.opens_piece[ids]) * self.width).tolist()
-        if len(cuts) == len(plain):
-            data = ids.tobytes()
-            self.known.update(zip(plain, [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]))
-        for run in runs:
-            if run not in self.known:
-                self.known[run] = self.whole(run if run[0] == "\n" else " " + run)
+        found = list(map(self.known.get, runs))
+        if None in found:
+            if not self._learn({run for run, ids in zip(runs, found) if ids is None}):
+                return self.whole(text)
+            found = map(self.known.__getitem__, runs)
+        return b"".join(found)
+
+    def _learn(self, new: set[str]) -> bool:
+        """Look up or encode runs; False if one has a character of unknown kind."""
+        known, older, tokenize = self.known, self.older, self.model.tokenize
+        for run in new:
+            if run in older:
+                known[run] = older[run]
+            elif (run[1:] if run[0] == " " else run).isalpha():
+                shown = (run.replace(" ", "\u0120") if run.isascii()
+                         else run.encode().decode("latin-1").translate(_LEVEL))
+                known[run] = np.array([token.id for token in tokenize(shown)], self.dtype).tobytes()
+            elif any(unicodedata.category(char) == "Cn" for char in run):
+                return False
+            else:
+                known[run] = self.whole(run)
+        return True
 
 
 @functools.lru_cache(maxsize=1)

@@ -118,9 +118,13 @@ def test_only_long_dialogues_are_cut(spark):
     assert rotate_perspectives(empty).count() == 0
 
 
-def test_text_in_pieces_has_the_ids_of_the_whole(monkeypatch):
-    monkeypatch.setattr(token_records, "_CACHED_PIECES", 50)
+def test_text_in_runs_has_the_ids_of_the_whole(monkeypatch):
+    monkeypatch.setattr(token_records, "_CACHED_RUNS", 50)
     encoder, draw = Encoder(TOKENIZER), random.Random(5)
     texts = ["", " ", "a  b ", "x.\ny", ".\nfoo", "a \n b\n", "it's 's \n's", "<|endoftext|> <|endoftext|>", "a_. b"]
-    texts += ["".join(draw.choices(" \n\t.,'sab1_!\u00e9\u00a0\u3000\u4e2d", k=draw.randint(1, 30))) for _ in range(3000)]
+    # With marks, odd white space and digits, and U+1C89, a letter that is newer than Python's tables.
+    letters = " \n\t.,'sab1_!\u00e9\u00a0\u3000\u4e2d"
+    texts += ["".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(3000)]
+    texts += ["".join(draw.choices(letters + "\x1c\x85\u00b2\u00bd\u0301\u1c89", k=draw.randint(1, 12))) for _ in range(9000)]
+    assert encoder.in_runs
     assert [t for t in texts if encoder.encode(t) != encoder.whole(t)] == []
