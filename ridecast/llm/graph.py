@@ -12,6 +12,7 @@ from ridecast.session import shared_dir
 
 
 BATCH_ROWS = 500
+EDGES_PER_TASK = 1 << 18
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -62,13 +63,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and after it all smaller ones, until only stars are left; that takes about
     as many steps as the logarithm of the longest path. A node with very many
     edges only takes part in grouped minima and in joins that adaptive
-    execution splits.
+    execution splits. Each step has as many tasks as its edges fill, so what is left of
+    a short list is not shuffled at all.
     """
     stars = cut_lineage(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
                         .where("a <> b").mapInArrow(_spanning, "a bigint, b bigint").distinct())
-    seen = None
+    n, seen = stars.count(), None
     while True:
-        both = stars.union(stars.select("b", "a"))
+        both = stars.union(stars.select("b", "a")).coalesce(1 + n // EDGES_PER_TASK)
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         hung = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                 .distinct())
@@ -81,6 +83,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break
-        seen = state
+        n, seen = state[0], state
     return (stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(stars.select("b", "b").distinct()))
