@@ -58,3 +58,11 @@ def test_one_rewritten_file_of_the_feed_is_seen(spark):
     pq.write_table(feed.slice(half, 10), folder + "/rental_hours.parquet/b.parquet")
     expected = len(set(feed.slice(0, half + 10)["instant"].to_pylist()))
     assert ingest_jobs.load_records(spark, folder).count() == expected < before.count()
+
+
+def test_no_feed_file_is_longer_than_asked(spark):
+    feed, path = read_feed(spark, sf_dir("sf0.001")).limit(1000).coalesce(1), tempfile.mkdtemp(prefix="csv-") + "/feed"
+    write_feed_csv(feed, path, file_rows=300)
+    back = read_feed_csv(spark, path)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [100, 300, 300, 300]
