@@ -51,3 +51,9 @@ def test_strict_date_parsing_fails_on_unreadable_text(spark):
     assert unreadable > 0
     with pytest.raises(Exception, match="unparsable date"):
         ingest_jobs.parse_dates(spark, sf_dir("odd"), strict=True).count()
+
+
+def test_repeats_are_removed_without_sorting_whole_files(spark):
+    firsts = ingest.first_deliveries(ingest.validate_feed(read_feed(spark, sf_dir("sf0.001"))))
+    before_exchange = _plan(firsts).split("Exchange hashpartitioning(instant")[-1]
+    assert "Sort" not in before_exchange and "Aggregate" not in before_exchange
